@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cxtriage.session import ship_package
 from cxtriage.functions.images import extension, image_size
 from cxtriage.functions.names import blank_to_null
 from cxtriage.functions.paths import batch_folder, image_location
@@ -22,6 +23,7 @@ from cxtriage.schemas import ALLOWED_EXTENSIONS, ALLOWED_MIME_TYPES, MAX_UPLOAD_
 
 def file_facts(files: DataFrame) -> DataFrame:
     """path, length, extension, width, height of each file (the bytes stay behind)."""
+    ship_package(files.sparkSession)
     size = image_size(F.col("content"))
     return files.select(
         "path", "length", extension(F.col("path")).alias("extension"),

@@ -72,3 +72,26 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
     key = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i for i in inputs).encode()).hexdigest()[:12]
     return f"{shared_work_dir(spark)}/cxtriage/{job}/{key}"
+
+
+_SHIPPED_KEY = "spark.cxtriage.pyfiles"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``cxtriage`` importable in the Python workers that run its UDFs.
+
+    Jobs with pandas UDFs call this once per session: the package is zipped
+    on the driver and added with ``addPyFile``, which copies it to every
+    executor.  Deployments that install the package on the cluster can set
+    ``spark.cxtriage.pyfiles=installed`` to skip it.
+    """
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    import shutil
+    from pathlib import Path
+
+    pkg = Path(__file__).resolve().parent
+    out = Path(tempfile.mkdtemp(prefix="cxtriage-pyfiles-"))
+    archive = shutil.make_archive(str(out / "cxtriage"), "zip", root_dir=pkg.parent, base_dir=pkg.name)
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, archive)
