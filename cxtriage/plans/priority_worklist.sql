@@ -25,7 +25,7 @@ WITH p AS (
               THEN TRY_CAST(f ->> 'probability' AS DOUBLE) ELSE 0.0 END AS probability
   FROM d
 ), chg AS (
-  SELECT object_id, arg_max(examined, (changed_at, change_id)) AS ex
+  SELECT object_id, arg_max_null(examined, (changed_at, change_id)) AS ex
   FROM examined_changes GROUP BY object_id
 ), s AS (
   SELECT prim.*, CASE WHEN lvl0 = -1 THEN 0 ELSE lvl0 END AS severity_level,
