@@ -96,20 +96,15 @@ def filter_date_range(df, ts_col: str, start: str | None = None, end: str | None
     return df
 
 
-def iso_local_text(ts: Column, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
-    """ISO text (no zone, microseconds) of a timestamp in a fixed offset from UTC.
+def wall_clock(ts: Column, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
+    """The wall-clock time (TIMESTAMP_NTZ) of an instant at a fixed offset from UTC.
 
-    Built from epoch microseconds, so it does not depend on the session time zone.
+    The session time zone only cancels out, so the result does not depend on it.
     """
-    day_us = 86_400_000_000
-    us = F.unix_micros(ts) + F.lit(offset_hours * 3_600_000_000)
-    days = F.floor(us / day_us)
-    rem = us - days * day_us
-    clock = F.format_string(
-        "%02d:%02d:%02d.%06d",
-        (rem / 3_600_000_000).cast("long"),
-        (rem / 60_000_000).cast("long") % 60,
-        (rem / 1_000_000).cast("long") % 60,
-        rem % 1_000_000,
-    )
-    return F.when(ts.isNotNull(), F.concat(F.date_from_unix_date(days.cast("int")).cast("string"), F.lit("T"), clock))
+    zone = "UTC" if offset_hours == 0 else f"{offset_hours:+03d}:00"
+    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+
+
+def iso_local_text(ts: Column, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
+    """ISO text (no zone, microseconds) of a timestamp at a fixed offset from UTC."""
+    return F.date_format(wall_clock(ts, offset_hours), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

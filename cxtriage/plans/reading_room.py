@@ -20,7 +20,7 @@ AS_OF = "2025-04-01 00:00:00"
 WORKLIST_COLUMNS = ["object_id", "patient_id", "patient_name", "ingested_at", "predicted_label", "examined"]
 
 
-def studies_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def _studies_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study view with the current examined state applied."""
     preds = read_predictions(spark, data_dir, WORKLIST_COLUMNS[:2] + ["patient_name", "predicted_label", "examined"])
     return apply_examined(study_view(preds), read_examined_changes(spark, data_dir))
@@ -34,7 +34,7 @@ def priority_worklist(spark: SparkSession, data_dir: str, start: str | None = No
     waiting) descending, then oldest first.  Optional local dates (UTC+7)
     bound the arrival time.
     """
-    q = priority_queue(studies_with_state(spark, data_dir), AS_OF, start, end, "desc", limit)
+    q = priority_queue(_studies_with_state(spark, data_dir), AS_OF, start, end, "desc", limit)
     return q.select(
         "position", "object_id", "patient_id", "patient_name", "disease", "severity_level", "probability",
         "examined", "hours_waiting", "priority_score",
