@@ -26,7 +26,7 @@ def dashboard_counts(preds: DataFrame, as_of: str) -> DataFrame:
         ingest_time(F.col("object_id")).alias("ingested_at"),
         L.decode_findings(F.col("predicted_label")).alias("_findings"),
     )
-    return stats.dashboard_base(v, as_of_literal(as_of))
+    return stats.dashboard_base(v, as_of_literal(as_of), shared=False)
 
 
 def start_live_dashboard(preds: DataFrame, as_of: str, out_path: str, checkpoint: str,
