@@ -31,10 +31,12 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin; a large table already yields enough splits and is left
     untouched, so at scale this adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if parts * 2 <= cores else df
 
 
 def read_predictions(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
