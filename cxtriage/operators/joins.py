@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows we broadcast on purpose.  Reference tables (model
@@ -21,6 +21,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_null_key(key: Column, *row_id: Column) -> Column:
+    """Join key whose nulls are replaced by a value unique to the row.
+
+    Rows with a null key never match in an outer join, yet a hash join sends
+    all of them to one task.  Replacing the null by a per-row value that no
+    real key can take (it starts with a NUL character) spreads them evenly
+    and keeps them unmatched.
+    """
+    salt = F.concat(F.lit("\u0000"), F.concat_ws(":", *[c.cast("string") for c in row_id]))
+    return F.coalesce(key, salt)
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list, payload: list[str], alias: str = "_first") -> DataFrame:
     """One row per key: the payload of the row with the smallest ``order`` tuple.
 
