@@ -158,3 +158,52 @@ def study_messages(accepted: DataFrame, store_root: str) -> DataFrame:
         "request_id", index.alias("image_index"), path.alias("image_path"),
         F.to_json(msg, {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+def stored_images(accepted: DataFrame, files: DataFrame) -> DataFrame:
+    """Bytes of the accepted uploads with their batch folder and new stored name.
+
+    The join moves image bytes once, keyed by the staged path.
+    """
+    names = accepted.select(
+        "request_id", "staged_path",
+        batch_folder(F.col("received_at")).alias("batch"),
+        new_image_index(F.col("request_id"), F.col("file_extension")).alias("image_index"),
+    )
+    return names.join(files.select(F.col("path").alias("staged_path"), "content"), "staged_path").select(
+        "batch", "image_index", "content"
+    )
+
+
+def apply_intake(requests: DataFrame, files: DataFrame, patients: DataFrame, store_root: str, outputs: dict) -> dict:
+    """Run the whole intake on a table of upload requests and write its results.
+
+    ``outputs`` names the targets: 'images' (image store root, partitioned by
+    batch folder), 'messages' (folder of JSON study messages), 'patients'
+    (registry table to append auto-created patients to) and 'rejects'.
+    Validation comes first; patients are only created for accepted uploads.
+    Returns counts of what was written.
+    """
+    from cxtriage.operators import storage
+
+    screened = screen_uploads(requests, files)
+    accepted = resolve_accepted(screened, patients)
+    storage.store_images(stored_images(accepted, files), outputs["images"])
+    published = storage.publish_messages(study_messages(accepted, store_root), "text", outputs["messages"])
+    created = (
+        accepted.filter("patient_created")
+        .groupBy("name_key")
+        .agg(F.min(F.struct("received_at", "request_id", "patient_name", "patient_age", "patient_sex")).alias("_r"))
+        .select(
+            registry.new_patient_id(F.col("name_key")).alias("patient_id"),
+            F.col("_r.patient_name").alias("patient_name"),
+            F.col("_r.patient_age").alias("patient_age"),
+            F.col("_r.patient_sex").alias("patient_sex"),
+            F.lit("").alias("phone"), F.lit("").alias("address"), F.lit(registry.AUTO_NOTE).alias("notes"),
+            iso_local_text(F.col("_r.received_at")).alias("created_at"),
+        )
+    )
+    storage.append_table(created, outputs["patients"])
+    rejects = screened.filter(F.col("reject_reason").isNotNull()).select("request_id", "reject_reason")
+    storage.write_new_version(rejects, outputs["rejects"])
+    return {"published": published}
