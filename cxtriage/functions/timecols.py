@@ -86,9 +86,39 @@ def local_day_bounds(start: str | None, end: str | None, offset_hours: int = LOC
     return lo, hi
 
 
-def filter_date_range(df, ts_col: str, start: str | None = None, end: str | None = None):
-    """Keep rows whose UTC ``ts_col`` falls in the local days [start, end]."""
+def _epoch(text: str) -> int:
+    return int(_dt.datetime.fromisoformat(text).replace(tzinfo=_dt.timezone.utc).timestamp())
+
+
+def object_id_range(id_col: Column, lo: str | None, hi: str | None) -> Column:
+    """A superset test on the object id itself for ingest times in [lo, hi).
+
+    The first 8 hex digits of an object id are its insert time, so a time
+    range is a range of id text.  Stated on the stored column, it reaches
+    the Parquet scan and skips row groups by their id statistics.  Both
+    lower- and upper-case hex digits are covered; the exact test on the
+    decoded time still follows.
+    """
+    conds = []
+    for case in (str.lower, str.upper):
+        c = F.lit(True)
+        if lo is not None:
+            c = c & (id_col >= F.lit(case(f"{_epoch(lo):08x}")))
+        if hi is not None:
+            c = c & (id_col < F.lit(case(f"{_epoch(hi):08x}")))
+        conds.append(c)
+    return conds[0] | conds[1]
+
+
+def filter_date_range(df, ts_col: str, start: str | None = None, end: str | None = None, id_col: str | None = None):
+    """Keep rows whose UTC ``ts_col`` falls in the local days [start, end].
+
+    With ``id_col`` (the object id the time was decoded from) the range is
+    also stated on the id, so the scan can skip data outside it.
+    """
     lo, hi = local_day_bounds(start, end)
+    if id_col is not None and (lo is not None or hi is not None):
+        df = df.filter(object_id_range(F.col(id_col), lo, hi))
     if lo is not None:
         df = df.filter(F.col(ts_col) >= as_of_literal(lo))
     if hi is not None:

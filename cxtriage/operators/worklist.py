@@ -44,13 +44,16 @@ def priority_queue(
     end: str | None = None,
     direction: str = "desc",
     limit: int = 100,
+    id_col: str | None = None,
 ) -> DataFrame:
     """The worklist page: studies with examined state, ranked by priority.
 
     ``studies`` needs ingested_at, severity_level and examined.  Optional
-    local dates bound ingested_at to [start, end + 1 day).
+    local dates bound ingested_at to [start, end + 1 day).  When ingested_at
+    was decoded from an object id, pass its column as ``id_col`` so the
+    bounds also prune the scan.
     """
-    scoped = filter_date_range(studies, "ingested_at", start, end)
+    scoped = filter_date_range(studies, "ingested_at", start, end, id_col=id_col)
     return page(with_priority(scoped, as_of), priority_order(direction), limit)
 
 

@@ -34,7 +34,7 @@ def priority_worklist(spark: SparkSession, data_dir: str, start: str | None = No
     waiting) descending, then oldest first.  Optional local dates (UTC+7)
     bound the arrival time.
     """
-    q = priority_queue(_studies_with_state(spark, data_dir), AS_OF, start, end, "desc", limit)
+    q = priority_queue(_studies_with_state(spark, data_dir), AS_OF, start, end, "desc", limit, id_col="object_id")
     return q.select(
         "position", "object_id", "patient_id", "patient_name", "disease", "severity_level", "probability",
         "examined", "hours_waiting", "priority_score",

@@ -64,3 +64,21 @@ def test_worklist_plan_is_top_k_without_python(spark, mid_dir):
     plan = priority_worklist(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_date_bounds_reach_the_scan(spark, mid_dir):
+    from cxtriage.plans.reading_room import priority_worklist
+
+    bounded = priority_worklist(spark, mid_dir, start="2025-02-01", end="2025-02-07")
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "GreaterThanOrEqual(object_id" in plan.replace(" ", "")
+    got = bounded.collect()
+    from cxtriage.operators.studies import study_view
+    from cxtriage.sources.tables import read_predictions
+
+    lo, hi = "2025-01-31 17:00:00", "2025-02-07 17:00:00"
+    inside = study_view(read_predictions(spark, mid_dir, ["object_id", "predicted_label"])).filter(
+        (F.col("ingested_at") >= F.lit(lo).cast("timestamp")) & (F.col("ingested_at") < F.lit(hi).cast("timestamp"))
+    )
+    ids = {r[0] for r in inside.select("object_id").collect()}
+    assert {r["object_id"] for r in got} <= ids and len(got) == min(100, len(ids))
