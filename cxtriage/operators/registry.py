@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cxtriage.functions.names import blank_to_null, name_key
+from cxtriage.functions.names import blank_to_null, match_key, name_key
 from cxtriage.functions.timecols import iso_local_text, local_text_to_timestamp
 from cxtriage.operators.joins import broadcast_if_small
 
@@ -36,29 +36,30 @@ def patient_study_counts(patients: DataFrame, preds: DataFrame) -> DataFrame:
 
 
 def name_index(patients: DataFrame) -> DataFrame:
-    """Per case-folded name: number of registry rows and the earliest (created_at, id) patient."""
+    """Per case-folded name (``match_key``): number of registry rows and the earliest (created_at, id) patient."""
     keyed = patients.select(
-        name_key(F.col("patient_name")).alias("name_key"),
+        match_key(F.col("patient_name")).alias("match_key"),
         created_ts().alias("_ts"),
         "patient_id",
     )
-    return keyed.groupBy("name_key").agg(
+    return keyed.groupBy("match_key").agg(
         F.count(F.lit(1)).alias("matches"),
         F.min(F.struct(F.col("_ts").isNull().alias("_n"), "_ts", "patient_id")).alias("_first"),
-    ).select("name_key", "matches", F.col("_first.patient_id").alias("matched_id"))
+    ).select("match_key", "matches", F.col("_first.patient_id").alias("matched_id"))
 
 
 def resolve_names(requests: DataFrame, patients: DataFrame) -> DataFrame:
     """Requests that give only a name, matched to registry patients by whole name ignoring case.
 
-    Adds ``matches`` (registry rows with that name) and ``matched_id`` (the
-    earliest registered of them, null when none).
+    Adds ``matches`` (registry rows with that name), ``matched_id`` (the
+    earliest registered of them, null when none) and ``name_key`` (the name
+    in lower case, which groups new patients).
     """
     named = requests.filter(
         blank_to_null(F.col("patient_id")).isNull() & blank_to_null(F.col("patient_name")).isNotNull()
-    ).withColumn("name_key", name_key(F.col("patient_name")))
+    ).withColumns({"match_key": match_key(F.col("patient_name")), "name_key": name_key(F.col("patient_name"))})
     idx = name_index(patients)
-    j = named.join(idx, "name_key", "left")
+    j = named.join(idx, "match_key", "left").drop("match_key")
     return j.withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))
 
 
@@ -75,7 +76,7 @@ AUTO_NOTE = "auto-created at upload"
 
 
 def auto_register(requests: DataFrame, patients: DataFrame) -> DataFrame:
-    """New registry rows for unmatched upload names: one per case-folded name.
+    """New registry rows for unmatched upload names: one per lower-cased name.
 
     Fields come from the name's earliest request (received_at, request_id).
     """

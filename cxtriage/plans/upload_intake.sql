@@ -31,6 +31,6 @@ x AS (
 )
 SELECT request_id, reject_reason IS NULL AS accepted, reject_reason,
        CASE WHEN reject_reason IS NULL THEN coalesce(nullif(s.patient_id, ''), r.pid,
-            'P' || upper(substr(sha256(lower(upper(s.patient_name))), 1, 20))) END AS patient_id,
+            'P' || upper(substr(sha256(lower(s.patient_name)), 1, 20))) END AS patient_id,
        coalesce(reject_reason IS NULL AND nullif(s.patient_id, '') IS NULL AND r.pid IS NULL, false) AS patient_created
 FROM s LEFT JOIN r ON lower(upper(s.patient_name)) = r.k AND nullif(s.patient_id, '') IS NULL
