@@ -10,6 +10,7 @@ from cxtriage.operators import lookups
 
 
 def _studies(spark):
+    # Made-up stored studies for the test.
     rows = [
         ("6774d63a00000003d1000001", "P1", '[{"disease": "Mass", "severity_level": 4}, {"disease": "Nodule", "severity_level": 2}]'),
         ("6774d63a00000003d1000002", "P2", '[{"disease": "Nodule", "severity_level": 2}, {"disease": "Mass", "severity_level": 4}]'),
@@ -38,6 +39,7 @@ def test_counts(spark):
 
 
 def test_registry_lookups(spark):
+    # Made-up registry rows for the test.
     pats = spark.createDataFrame(
         [("P1", "Trần Thị Mai", "2024-01-02T00:00:00"), ("P1", "Trần Thị Mai", "2024-01-01T00:00:00"), ("P2", "Lê (Văn) An", "2024-01-01T00:00:00")],
         "patient_id string, patient_name string, created_at string",

@@ -13,6 +13,7 @@ REQ_SCHEMA = (
 
 
 def _patients(spark):
+    # Made-up registry rows for the test.
     return spark.createDataFrame(
         [
             ("P1", "An", 30, "M", "", None, None, "2024-01-01T00:00:00"),
@@ -24,6 +25,7 @@ def _patients(spark):
 
 
 def _requests(spark):
+    # Made-up create and delete requests for the test.
     rows = [
         (1, "2025-01-01 00:00:00", "create", "P1", "An", 30, "M"),       # exists
         (2, "2025-01-01 00:00:05", "create", "N1", "Cúc", 20, "F"),      # duplicate of 3 (3 is earlier)
@@ -64,6 +66,7 @@ def test_deletes_count_all_rows_and_apply_together(spark):
 
 
 def test_name_resolution_is_literal_and_case_folded(spark):
+    # Made-up names for the test.
     pats = spark.createDataFrame(
         [("P1", "NGUYỄN Văn A", "2024-01-02T00:00:00"), ("P2", "nguyễn văn a", "2024-01-01T00:00:00"), ("P3", "A.B", "2024-01-01T00:00:00")],
         "patient_id string, patient_name string, created_at string",

@@ -11,6 +11,7 @@ AS_OF = "2025-04-01 00:00:00"
 
 
 def _studies(spark):
+    # Made-up studies for the test.
     rows = [
         ("a", "2025-03-31 23:00:00", 4, False),   # fresh level 4
         ("b", "2025-03-28 15:00:00", 0, False),   # level 0 waiting 81 h
