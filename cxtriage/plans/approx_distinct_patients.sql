@@ -2,7 +2,7 @@
 WITH p AS (
   SELECT *,
          CASE WHEN regexp_full_match(object_id, '[0-9a-fA-F]{24}')
-              THEN to_timestamp(('0x' || substr(object_id, 1, 8))::BIGINT) END AS ingested_at,
+              THEN make_timestamp(('0x' || substr(object_id, 1, 8))::BIGINT * 1000000) END AS ingested_at,
          CASE WHEN json_valid(regexp_replace(predicted_label, '(:\s*)(NaN|-?Infinity)', '\1null', 'g'))
               THEN regexp_replace(predicted_label, '(:\s*)(NaN|-?Infinity)', '\1null', 'g')::JSON END AS j
   FROM predictions

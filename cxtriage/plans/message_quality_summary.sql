@@ -10,7 +10,7 @@ WITH m AS (
          CASE WHEN json_type(j, '$."Patient Age"') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j ->> '$."Patient Age"' AS INTEGER) END AS patient_age,
          j ->> '$."Patient Sex"' AS patient_sex, j ->> '$."hdfs_path"' AS image_path,
          CASE WHEN j IS NULL THEN txt END AS corrupt_record, j IS NULL AS malformed,
-         date_trunc('second', broker_ts) AS ingested_at
+         date_trunc('second', timezone('UTC', broker_ts)) AS ingested_at
   FROM m
 )
 SELECT field, n, (SELECT count(*) FROM f) AS total FROM (

@@ -30,7 +30,7 @@ WITH p AS (
 ), s AS (
   SELECT prim.*, CASE WHEN lvl0 = -1 THEN 0 ELSE lvl0 END AS severity_level,
          coalesce(chg.ex, prim.examined, false) AS ex_now,
-         coalesce(epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00')::BIGINT - ingest_s, 0) AS wait_s
+         coalesce(epoch(TIMESTAMP '2025-04-01 00:00:00')::BIGINT - ingest_s, 0) AS wait_s
   FROM prim LEFT JOIN chg USING (object_id)
 )
 SELECT row_number() OVER (ORDER BY ex_now, score DESC, ingest_s ASC NULLS LAST, object_id) :: INTEGER AS position,
