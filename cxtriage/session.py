@@ -95,3 +95,10 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(str(out / "cxtriage"), "zip", root_dir=pkg.parent, base_dir=pkg.name)
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, archive)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the Hadoop file system the session uses."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -19,6 +19,8 @@ from cxtriage.operators import stats
 
 REFRESH = "5 seconds"
 
+COUNTS_SCHEMA = "level int, disease string, decodable boolean, recent boolean, n bigint"
+
 
 def dashboard_counts(preds: DataFrame, as_of: str) -> DataFrame:
     """Streaming form of ``stats.dashboard_base``."""
@@ -48,5 +50,9 @@ def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     return snaps.filter(F.col("batch_id") == newest).drop("batch_id", "batch")
 
 
+def dashboard_from_counts(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    return stats.dashboard_stats(spark, counts)
+
+
 def dashboard_from_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
-    return stats.dashboard_stats(spark, latest_snapshot(spark, out_path))
+    return dashboard_from_counts(spark, latest_snapshot(spark, out_path))
