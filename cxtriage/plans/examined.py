@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cxtriage.operators import examined
+from cxtriage.operators import examined, storage
 from cxtriage.sources.tables import read_examined_changes, read_predictions
 
 
@@ -17,3 +17,15 @@ def mark_examined(spark: SparkSession, data_dir: str) -> DataFrame:
     return examined.mark_examined(
         read_predictions(spark, data_dir, ["object_id", "examined"]), read_examined_changes(spark, data_dir)
     )
+
+
+def run_mark_examined(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Apply the change log: write the next store version to ``out_path`` and return the outcomes.
+
+    The store is compacted into a new path; the path being read is never
+    overwritten.
+    """
+    preds = read_predictions(spark, data_dir)
+    changes = read_examined_changes(spark, data_dir)
+    storage.write_new_version(examined.examined_store_version(preds, changes), out_path)
+    return examined.mark_examined(preds.select("object_id", "examined"), changes)
