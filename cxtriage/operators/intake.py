@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from cxtriage.session import ship_package
 from cxtriage.functions.images import extension, image_size
-from cxtriage.functions.names import blank_to_null
+from cxtriage.functions.names import blank_to_null, match_key, name_key
 from cxtriage.functions.paths import batch_folder, image_location
 from cxtriage.functions.timecols import iso_local_text
 from cxtriage.operators import registry
+from cxtriage.operators.joins import spread_null_key
 from cxtriage.schemas import ALLOWED_EXTENSIONS, ALLOWED_MIME_TYPES, MAX_UPLOAD_BYTES, MIN_IMAGE_SIDE
 
 
@@ -91,39 +92,52 @@ def screen_uploads(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def resolve_accepted(screened: DataFrame, patients: DataFrame) -> DataFrame:
-    """Patient id of every accepted request: given id, else registry name match, else a new id.
+def with_resolution(screened: DataFrame, patients: DataFrame) -> DataFrame:
+    """Add the patient resolution to every screened request, in one pass.
 
-    New ids are one per case-folded name in the run (``registry.new_patient_id``).
-    Validation happens before any patient is created.
+    ``resolved_id`` = the given id, else the earliest registry patient whose
+    name equals the upload name ignoring case, else a new id (one per
+    lower-cased name); ``patient_created`` marks the new ones.  Both are
+    null for rejected requests: validation comes before any patient is
+    created.  Requests that give an id or no name carry no match key and
+    never meet the registry index.
     """
-    accepted = screened.filter(F.col("reject_reason").isNull())
-    resolved = registry.resolve_names(accepted, patients).select(
-        "request_id", "name_key", "matched_id"
-    )
-    j = accepted.join(resolved, "request_id", "left")
     given = blank_to_null(F.col("patient_id"))
-    new_id = registry.new_patient_id(F.col("name_key"))
-    return j.withColumns(
+    name = blank_to_null(F.col("patient_name"))
+    wants_match = given.isNull() & name.isNotNull()
+    keyed = screened.withColumns(
         {
-            "patient_created": given.isNull() & F.col("matched_id").isNull(),
-            "resolved_id": F.coalesce(given, F.col("matched_id"), new_id),
+            "_mk": F.when(wants_match, match_key(F.col("patient_name"))),
+            "name_key": F.when(wants_match, name_key(F.col("patient_name"))),
         }
     )
+    idx = registry.name_index(patients)
+    # Requests without a match key get a unique one, so they spread over tasks.
+    j = keyed.join(idx, spread_null_key(F.col("_mk"), F.col("request_id")) == F.col("match_key"), "left")
+    accepted = F.col("reject_reason").isNull()
+    return j.withColumns(
+        {
+            "patient_created": F.when(accepted, given.isNull() & F.col("matched_id").isNull()),
+            "resolved_id": F.when(
+                accepted, F.coalesce(given, F.col("matched_id"), registry.new_patient_id(F.col("name_key")))
+            ),
+        }
+    ).drop("_mk", "match_key", "matches")
+
+
+def resolve_accepted(screened: DataFrame, patients: DataFrame) -> DataFrame:
+    """Accepted requests with their resolved (or new) patient id."""
+    return with_resolution(screened, patients).filter(F.col("reject_reason").isNull())
 
 
 def intake_outcome(screened: DataFrame, patients: DataFrame) -> DataFrame:
     """One row per request: accepted, reject_reason, resolved patient_id and whether it is new."""
-    acc = resolve_accepted(screened, patients).select(
-        "request_id", F.col("resolved_id").alias("_pid"), F.col("patient_created").alias("_new")
-    )
-    j = screened.join(acc, "request_id", "left")
-    return j.select(
+    return with_resolution(screened, patients).select(
         "request_id",
         F.col("reject_reason").isNull().alias("accepted"),
         "reject_reason",
-        F.col("_pid").alias("patient_id"),
-        F.coalesce(F.col("_new"), F.lit(False)).alias("patient_created"),
+        F.col("resolved_id").alias("patient_id"),
+        F.coalesce(F.col("patient_created"), F.lit(False)).alias("patient_created"),
     )
 
 

@@ -83,9 +83,13 @@ def read_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "xray_files", ["path", "modification_time", "length", "content"])
 
 
-def distinct_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
-    """Requests logged more than once are identical copies; keep one per key."""
-    return df.dropDuplicates([key])
+def distinct_requests(df: DataFrame) -> DataFrame:
+    """Requests logged more than once are identical copies; keep one of each.
+
+    Copies are whole-row equal, so ``distinct`` (a hash aggregate on all
+    columns, combined map-side) removes them.
+    """
+    return df.distinct()
 
 
 def utf8_text(col) -> F.Column:
