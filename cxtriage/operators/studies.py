@@ -40,3 +40,26 @@ def newest_first():
 
 def oldest_first():
     return [F.col("ingested_at").asc_nulls_last(), F.col("object_id").asc()]
+
+
+def curated_study_view(curated: DataFrame) -> DataFrame:
+    """The study view read from the curated table instead of raw labels.
+
+    The curated table holds the decoded first finding and label format as
+    typed columns, so reports that start here skip JSON decoding entirely,
+    and its ``ingest_date`` partitions prune date-bounded reports.  The
+    worklist reading of the first finding is derived from those columns.
+    """
+    status = F.col("label_status")
+    decodable = status.isin("array", "object")
+    lvl = F.coalesce(F.col("primary_level"), F.lit(0))
+    return curated.select(
+        "object_id", "ingested_at", "ingest_date", "patient_id", "patient_name", "examined", "label_status",
+        F.when(decodable, F.when(lvl == -1, F.lit(0)).otherwise(lvl)).otherwise(F.lit(0)).alias("severity_level"),
+        F.when(status == "null", F.lit(None).cast("string"))
+        .when(status == "invalid", F.lit("Error"))
+        .when(status == "empty", F.lit("No Finding"))
+        .otherwise(F.coalesce(F.col("primary_disease"), F.lit("Unknown")))
+        .alias("disease"),
+        F.when(decodable, F.coalesce(F.col("primary_probability"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("probability"),
+    )

@@ -41,6 +41,30 @@ def priority_worklist(spark: SparkSession, data_dir: str, start: str | None = No
     )
 
 
+def priority_worklist_from_curated(spark: SparkSession, curated_path: str, start: str | None = None,
+                                   end: str | None = None, limit: int = 100) -> DataFrame:
+    """The worklist from the curated study table (written by ``run_curate_predictions``).
+
+    Labels were decoded once at curation, so this reads a few typed columns;
+    local date bounds also select ``ingest_date`` partitions (one day of
+    margin on each side, then the exact bound on the time).
+    """
+    import datetime as _dt
+
+    from cxtriage.operators.studies import curated_study_view
+
+    curated = spark.read.parquet(curated_path)
+    if start:
+        curated = curated.filter(F.col("ingest_date") >= F.lit(_dt.date.fromisoformat(start) - _dt.timedelta(days=1)))
+    if end:
+        curated = curated.filter(F.col("ingest_date") <= F.lit(_dt.date.fromisoformat(end) + _dt.timedelta(days=1)))
+    q = priority_queue(curated_study_view(curated), AS_OF, start, end, "desc", limit, id_col="object_id")
+    return q.select(
+        "position", "object_id", "patient_id", "patient_name", "disease", "severity_level", "probability",
+        "examined", "hours_waiting", "priority_score",
+    )
+
+
 SEVERITY_WORKLIST_LEVEL = 4
 
 
