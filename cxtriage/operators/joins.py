@@ -52,7 +52,7 @@ def last_per_key(df: DataFrame, keys: list[str], order: list, payload: list[str]
     return agg.select(*keys, *[F.col(f"{alias}.{c}").alias(c) for c in payload])
 
 
-def materialize(df: DataFrame, max_files: int = 8) -> DataFrame:
+def materialize(df: DataFrame, max_files: int | None = 8) -> DataFrame:
     """Compute a small ``df`` once, write it to the shared work folder and read it back.
 
     Used for small intermediate results that several outputs derive from
@@ -60,12 +60,13 @@ def materialize(df: DataFrame, max_files: int = 8) -> DataFrame:
     them runs once and later plans start from the written table, with no
     lineage back to the scan.  The table goes under the session's shared
     ``spark.checkpoint.dir``; ``max_files`` caps the number of files written
-    (the result is small by construction).
+    (the result is small by construction); ``None`` keeps the partitions
+    as they are, for results of any size.
     """
     import uuid
 
     from cxtriage.session import shared_work_dir
 
     path = f"{shared_work_dir(df.sparkSession)}/cxtriage/tables/{uuid.uuid4().hex}"
-    df.coalesce(max_files).write.parquet(path)
+    (df if max_files is None else df.coalesce(max_files)).write.parquet(path)
     return df.sparkSession.read.parquet(path)

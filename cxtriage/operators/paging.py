@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cxtriage.operators.joins import materialize
+
 
 def page(df: DataFrame, order: list, limit: int, skip: int = 0, position: str = "position") -> DataFrame:
     """Rows ``skip+1 .. skip+limit`` of ``df`` in ``order``, with their position."""
@@ -23,12 +25,18 @@ def numbered(df: DataFrame, order: list, position: str = "position") -> DataFram
 
     ``order`` must end with a unique key so the order is total.  The sort
     range-partitions the rows; inside a sorted partition
-    ``monotonically_increasing_id`` counts rows in order, and per-partition
-    counts (one small row per partition) are summed into offsets.  No step
-    gathers the rows in one task.
+    ``monotonically_increasing_id`` counts rows in order.  The sorted rows
+    are written once, with their partition id and in-partition counter, to
+    the shared work folder: later steps then read fixed numbers, whatever
+    partitioning adaptive execution picks for them.  Per-partition counts
+    (one small row per partition) are summed into offsets.  No step gathers
+    the rows in one task.
     """
-    sorted_ = df.orderBy(*order).select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    sorted_ = materialize(
+        df.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+        ),
+        max_files=None,
     )
     counts = sorted_.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -83,3 +83,20 @@ def test_date_bounds_reach_the_scan(spark, mid_dir):
     )
     ids = {r[0] for r in inside.select("object_id").collect()}
     assert {r["object_id"] for r in got} <= ids and len(got) == min(100, len(ids))
+
+
+def test_numbered_positions_survive_adaptive_coalescing(spark):
+    # Wide rows and a tiny advisory size make adaptive execution merge the
+    # sorted partitions differently for wide and narrow projections.
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096")
+    try:
+        df = spark.range(0, 20000).withColumn("k", (F.col("id") * 7919) % 20000).withColumn(
+            "payload", F.repeat(F.lit("x"), 200)
+        )
+        got = numbered(df, [F.col("k").asc(), F.col("id").asc()]).select("k", "position").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert sorted(r["position"] for r in got) == list(range(1, 20001))
+    assert all(r["position"] == r["k"] + 1 for r in got)
