@@ -41,6 +41,19 @@ def priority_worklist(spark: SparkSession, data_dir: str, start: str | None = No
     )
 
 
+# The reading room's usual date filter: the last local week of the data.
+LAST_WEEK = ("2025-03-25", "2025-03-31")
+
+
+def priority_worklist_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worklist over studies that arrived in the last local week (UTC+7 days, both ends included).
+
+    The bounds are also stated on the object id, so the scan skips data
+    outside the week by its Parquet statistics.
+    """
+    return priority_worklist(spark, data_dir, *LAST_WEEK)
+
+
 def priority_worklist_from_curated(spark: SparkSession, curated_path: str, start: str | None = None,
                                    end: str | None = None, limit: int = 100) -> DataFrame:
     """The worklist from the curated study table (written by ``run_curate_predictions``).
