@@ -1,6 +1,6 @@
 -- Reference SQL (DuckDB) for manifest backfill, over the tables registered as views.
 WITH m AS (
-  SELECT *, 'batch_' || lpad(((row_number() OVER (ORDER BY line_no) - 1) // 5 + 1)::VARCHAR, 3, '0') AS batch
+  SELECT *, 'batch_' || printf('%03d', (row_number() OVER (ORDER BY line_no) - 1) // 5 + 1) AS batch
   FROM image_manifest
 ), e AS (
   SELECT m.*, coalesce(m.image_index <> '' AND x.path IS NOT NULL, false) AS present
