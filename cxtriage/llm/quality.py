@@ -122,11 +122,13 @@ def fit_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     target = persisted(
         labels.filter(F.col("quality") == 1).select(F.col("doc_id").alias("id")).distinct()
         .orderBy(F.xxhash64("id"), "id").limit(target_rows)
+        .withColumn("fits", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2)) == 0)
     )
-    weigh = log_weight(fit_log_ratios(docs, target, id_col, text_col))
+    weigh = log_weight(fit_log_ratios(docs, target.filter("fits"), id_col, text_col))
     weights = docs.select(F.col(id_col).alias("id"), weigh(F.col(text_col)).alias("log_weight"))
     draws = persisted(weights.withColumn("draw", F.col("log_weight") + gumbel(F.col("id"), seed)))
-    floor = draws.join(F.broadcast(target), "id", "left_semi").agg(F.percentile_approx("log_weight", TARGET_LOSS, 10_000)).first()[0]
+    # The other half of the target sets the cut, as the model favours what it has counted.
+    floor = draws.join(F.broadcast(target.filter("not fits")), "id", "left_semi").agg(F.percentile_approx("log_weight", TARGET_LOSS, 10_000)).first()[0]
     wanted = 0 if floor is None else draws.filter(F.col("log_weight") >= floor).count()
     return draws, weigh, kth_largest(draws, "draw", wanted) if wanted else float("-inf")
 
