@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from cxtriage.session import shared_work_dir, ship_package
 from cxtriage.sources.tables import read_table
 
-__all__ = ["SPACE", "free_name", "persisted", "read_table", "ship_package", "text_or_empty", "text_slices"]
+__all__ = ["SPACE", "byte_characters", "free_name", "persisted", "read_table", "ship_package", "text_or_empty", "text_slices"]
 
 # White space as the text operators define it: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = " \t\n\x0b\x0c\r"
 
 
+def byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else the next from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(rest)}
+
+
 def free_name(df: DataFrame, stem: str) -> str:
     """A column name that ``df`` does not have yet, ignoring case as Spark does."""
     taken = {c.lower() for c in df.columns}

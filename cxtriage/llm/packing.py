@@ -16,6 +16,7 @@ packed as often as they occur.  An empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cxtriage.llm.common import persisted, read_table, ship_package, text_slices
+from cxtriage.llm.common import byte_characters, persisted, read_table, ship_package, text_slices
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -37,20 +38,44 @@ PATTERN_DOCUMENTS = 3
 # Patterns are made of lengths rounded up to this fraction of a sequence.
 LENGTH_STEPS = 64
 # Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 
 class _WordIds(dict):
-    """The ids of a stretch of text without white space, as little-endian 32-bit bytes."""
+    """The ids of a stretch of text without white space, as little-endian 32-bit bytes.
+
+    When the memory is full its words become the older half, from which words in use come back.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.older: dict[bytes, bytes] = {}
+        self.characters = byte_characters()
+
+    def _ids(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if text.isalpha() and max(text) < "\u0100":
+            # One word of Latin letters needs no splitting, only the merges.
+            return [t.id for t in self.tokenizer.model.tokenize(text.lower().encode().decode("latin-1").translate(self.characters))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        packed = self.older.get(word)
+        if packed is None:
+            if word[-1:] in (b".", b",") and word[:-1].isalpha():
+                packed = self[word[:-1]] + self[word[-1:]]
+            else:
+                ids = self._ids(word)
+                packed = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = packed
+        return packed
+
+    def of_text(self, text: bytes) -> bytes:
+        # Case makes no difference to the tokenizer except in special tokens.
+        return b"".join([self[w] for w in (text if b"<|" in text else text.lower()).split()])
 
 
 @lru_cache(maxsize=2)
@@ -63,7 +88,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                  capacity: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN) -> DataFrame:
     """(id, piece, start, length, ids_crc32) of every piece.
 
-    The tokenizer must drop white space: what stands between white space is then encoded on its own.
+    The tokenizer must fold case, drop white space and split letters from other signs, as
+    word_bpe_49k.json does: what stands between white space is then encoded on its own.
     """
     ship_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -75,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
             for part, texts in text_slices(batch, 1):
                 rows, pieces = [], []
                 for row, text in enumerate(texts):
-                    ids = b"".join([word_ids[w] for w in text.split()]) + end
+                    ids = word_ids.of_text(text) + end
                     for start in range(0, len(ids), 4 * capacity):
                         piece = ids[start : start + 4 * capacity]
                         rows.append(row)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cxtriage.llm.common import read_table, ship_package, text_slices
+from cxtriage.llm.common import byte_characters, read_table, ship_package, text_slices
 
 TOKEN_LIMIT = 512
 # Characters a chunk holds, words a worker remembers and states it keeps before it starts afresh.
@@ -92,13 +92,6 @@ def word_starts(symbols: np.ndarray, width: int = CHUNK) -> np.ndarray:
     return np.flatnonzero(marks.T.ravel()[: len(symbols)])
 
 
-def byte_characters() -> dict[int, int]:
-    """The character that stands for each byte in byte-level vocabularies: itself if printable, else the next from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in printable]
-    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(rest)}
-
-
 class MergeMachine(dict):
     """Token counts of words; a new word runs through the lazily compiled transducer.
 
