@@ -24,9 +24,9 @@ def decode_findings(text: Column) -> Column:
 
     Null, empty or undecodable text gives null.  Missing keys are null.
     """
-    return F.when(text.isNull() | (text == ""), F.lit(None)).otherwise(
-        F.from_json(text, FINDINGS_DDL)
-    ).cast(FINDINGS_DDL)
+    # The parser stops after the first value, so text behind it shows only in how the label ends.
+    complete = text.rlike(r"[\]}]\s*$")
+    return F.when(complete, F.from_json(text, FINDINGS_DDL, {"allowSingleQuotes": "false"})).cast(FINDINGS_DDL)
 
 
 def label_status(text: Column, decoded: Column) -> Column:
@@ -90,23 +90,6 @@ def primary_probability(decoded: Column) -> Column:
     return F.when(is_finite(p), p).otherwise(F.lit(0.0))
 
 
-def with_primary(df, text_col: str = "predicted_label", prefix: str = ""):
-    """Add ``findings``-derived worklist columns: level, disease, probability.
-
-    The label is decoded once into ``_findings``; callers drop or keep it.
-    """
-    text = F.col(text_col)
-    out = df.withColumn("_findings", decode_findings(text))
-    dec = F.col("_findings")
-    return out.withColumns(
-        {
-            f"{prefix}severity_level": primary_level(text, dec),
-            f"{prefix}disease": primary_disease(text, dec),
-            f"{prefix}probability": primary_probability(dec),
-        }
-    )
-
-
 def stored_primary(decoded: Column) -> Column:
     """First element of a non-empty list as a struct of level and disease.
 

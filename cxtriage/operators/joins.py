@@ -1,26 +1,10 @@
-"""Join helpers: size-checked broadcast and first-row-per-key reductions."""
+"""Join helpers: spreading null keys and writing small shared results once."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows we broadcast on purpose.  Reference tables (model
-# slots, severity catalogue, a five-level table) sit far below it; anything
-# bigger is left to the planner, which picks a shuffle join.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check runs a bounded count (``limit(max_rows + 1)``) so it never
-    scans more than the limit; beyond it the join is left to the optimizer.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread_null_key(key: Column, *row_id: Column) -> Column:
     """Join key whose nulls are replaced by a value unique to the row.
 
@@ -33,25 +17,6 @@ def spread_null_key(key: Column, *row_id: Column) -> Column:
     return F.coalesce(key, salt)
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list, payload: list[str], alias: str = "_first") -> DataFrame:
-    """One row per key: the payload of the row with the smallest ``order`` tuple.
-
-    Done as ``min(struct(order..., payload...))``, a partial aggregate, so a
-    key holding a large share of the rows is combined map-side instead of
-    landing whole in one task as a window partition would.
-    """
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
-    agg = df.groupBy(*keys).agg(F.min(packed).alias(alias))
-    return agg.select(*keys, *[F.col(f"{alias}.{c}").alias(c) for c in payload])
-
-
-def last_per_key(df: DataFrame, keys: list[str], order: list, payload: list[str], alias: str = "_last") -> DataFrame:
-    """One row per key: the payload of the row with the largest ``order`` tuple."""
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
-    agg = df.groupBy(*keys).agg(F.max(packed).alias(alias))
-    return agg.select(*keys, *[F.col(f"{alias}.{c}").alias(c) for c in payload])
-
-
 def materialize(df: DataFrame, max_files: int | None = 8) -> DataFrame:
     """Compute a small ``df`` once, write it to the shared work folder and read it back.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cxtriage.functions import labels as L
 from cxtriage.functions.names import contains_text, matches_regex
-from cxtriage.operators.joins import broadcast_if_small
 
 
 def patient_by_id(patients: DataFrame, patient_id: str) -> DataFrame:
@@ -32,7 +31,7 @@ def name_filter(col: Column, text: str, regex: bool = False) -> Column:
 def studies_by_registry_name(preds: DataFrame, patients: DataFrame, text: str, regex: bool = False) -> DataFrame:
     """Studies whose patient id belongs to a registry patient whose name matches ``text``."""
     ids = patients.filter(name_filter(F.col("patient_name"), text, regex)).select("patient_id").distinct()
-    return preds.join(broadcast_if_small(ids), "patient_id", "left_semi")
+    return preds.join(ids, "patient_id", "left_semi")
 
 
 def count_studies(preds: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cxtriage.functions.names import blank_to_null, match_key, name_key
 from cxtriage.functions.timecols import iso_local_text, local_text_to_timestamp
-from cxtriage.operators.joins import broadcast_if_small
 
 
 def created_ts(col: Column | None = None) -> Column:
@@ -167,4 +166,4 @@ def deletion_counts(requests: DataFrame, patients: DataFrame) -> DataFrame:
 def registry_without_deleted(patients: DataFrame, requests: DataFrame) -> DataFrame:
     """The next registry version with every deleted id removed; studies are not touched."""
     ids = requests.filter(F.col("action") == "delete").select("patient_id").distinct()
-    return patients.join(broadcast_if_small(ids), "patient_id", "left_anti")
+    return patients.join(ids, "patient_id", "left_anti")

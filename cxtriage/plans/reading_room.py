@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cxtriage.functions import labels as L
 from cxtriage.functions.names import contains_text
 from cxtriage.operators.examined import apply_examined
-from cxtriage.operators.joins import broadcast_if_small, spread_null_key
+from cxtriage.operators.joins import spread_null_key
 from cxtriage.operators.paging import numbered, page
 from cxtriage.operators.studies import newest_first, study_view, with_ingest_time
 from cxtriage.operators.worklist import priority_queue, severity_queue
@@ -179,7 +179,7 @@ def name_search(spark: SparkSession, data_dir: str, text: str = NAME_SEARCH_TEXT
     # Name searches match few registry rows: broadcast them when the count
     # proves it, else let the planner shuffle (AQE splits a hot patient id).
     key = spread_null_key(F.col("patient_id"), F.col("object_id"))
-    joined = preds.join(broadcast_if_small(registry_hits), key == F.col("_reg_id"), "left")
+    joined = preds.join(registry_hits, key == F.col("_reg_id"), "left")
     hits = joined.filter(contains_text(F.col("patient_name"), needle) | F.col("_reg_id").isNotNull()).drop("_reg_id")
     return numbered(hits, newest_first()).select("position", "object_id", "patient_id", "patient_name", "ingested_at")
 

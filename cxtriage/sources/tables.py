@@ -22,31 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A small fact table stored as one Parquet row group is read by a single
-    task, which then also runs all per-row work (JSON decoding, regexes).
-    Below half the default parallelism the rows are redistributed
-    round-robin; a large table already yields enough splits and is left
-    untouched, so at scale this adds no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return df
-    return df.repartition(cores) if parts * 2 <= cores else df
-
-
 def read_predictions(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The prediction store as exported: one row per stored study."""
-    return spread(read_table(spark, data_dir, "predictions", columns))
+    return read_table(spark, data_dir, "predictions", columns)
 
 
 def read_fact_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """A large table whose rows get per-row work (parsing, decoding): read and spread."""
-    return spread(read_table(spark, data_dir, name, columns))
+    """A large table whose rows get per-row work (parsing, decoding)."""
+    return read_table(spark, data_dir, name, columns)
 
 
 def read_patients(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
