@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cxtriage.session import shared_work_dir, ship_package
 from cxtriage.sources.tables import read_table
 
-__all__ = ["SPACE", "byte_characters", "free_name", "persisted", "read_table", "ship_package", "text_or_empty", "text_slices"]
+__all__ = ["SPACE", "bounded_sample", "byte_characters", "free_name", "persisted", "read_table", "ship_package", "text_or_empty", "text_slices"]
 
 # White space as the text operators define it: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = " \t\n\x0b\x0c\r"
@@ -44,6 +44,16 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int, seed: int) -> DataFrame:
+    """At most ``most`` rows, drawn by a hash of ``key``: the same on every run.
+
+    About twice as many pass a threshold on the hash, so that no task sends more than its share to the final choice.
+    """
+    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40))
+    share = min(1.0, 2 * most / max(1, rows.count()))
+    return rows.filter(draw <= int(share * (1 << 40))).orderBy(draw, key).limit(most)
+
+
 def text_slices(batch: pa.RecordBatch, text_index: int, max_bytes: int = 4_000_000) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Slices of an Arrow batch holding about ``max_bytes`` of text each, with their texts (null: empty).
 

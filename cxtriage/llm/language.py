@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxtriage.llm.common import read_table, ship_package, text_slices
+from cxtriage.llm.common import bounded_sample, read_table, ship_package, text_slices
 
 WINDOW = 256
 # At most so many labelled texts are learnt from, one window of each.
@@ -100,11 +100,8 @@ def train_network(labelled: DataFrame, id_col: str, text_col: str, lang_col: str
     """A network trained on one window, at a place drawn by hash, of at most ``rows`` texts drawn by hash."""
     text = F.col(text_col).cast("string")
     place = F.pmod(F.xxhash64(id_col, F.lit(seed)), F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1).cast("int") + 1
-    sample = (
-        labelled.filter(F.col(lang_col).isNotNull() & text.rlike("\\p{L}"))
-        .select(F.col(id_col).alias("id"), F.substring(text, place, F.lit(WINDOW)).cast("binary").alias("text"), F.col(lang_col).alias("lang"))
-        .orderBy(F.xxhash64("id", F.lit(seed)), "text", "lang").limit(rows).toPandas()
-    )
+    drawn = bounded_sample(labelled.filter(F.col(lang_col).isNotNull() & text.rlike("\\p{L}")), id_col, rows, seed)
+    sample = drawn.select(F.substring(text, place, F.lit(WINDOW)).cast("binary").alias("text"), F.col(lang_col).alias("lang")).toPandas()
     network = ByteNetwork(sorted(sample["lang"].unique()))
     if len(sample):
         windows = np.concatenate([windows_of(t[:WINDOW]) for t in sample["text"]])

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxtriage.llm.common import free_name, persisted, read_table, ship_package, text_slices
+from cxtriage.llm.common import bounded_sample, free_name, persisted, read_table, ship_package, text_slices
 
 BUCKETS = 10_000
 # At most so many labelled documents stand for the target (chosen by a hash of their ids).
@@ -119,11 +119,9 @@ def fit_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` has the columns ``doc_id`` and ``quality``; 1 marks a target document.
     """
-    target = persisted(
-        labels.filter(F.col("quality") == 1).select(F.col("doc_id").alias("id")).distinct()
-        .orderBy(F.xxhash64("id"), "id").limit(target_rows)
-        .withColumn("fits", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2)) == 0)
-    )
+    good = labels.filter(F.col("quality") == 1).select(F.col("doc_id").alias("id")).distinct()
+    half = F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(2)) == 0
+    target = persisted(bounded_sample(good, "id", target_rows, seed).withColumn("fits", half))
     weigh = log_weight(fit_log_ratios(docs, target.filter("fits"), id_col, text_col))
     weights = docs.select(F.col(id_col).alias("id"), weigh(F.col(text_col)).alias("log_weight"))
     draws = persisted(weights.withColumn("draw", F.col("log_weight") + gumbel(F.col("id"), seed)))
