@@ -20,7 +20,7 @@ def page(df: DataFrame, order: list, limit: int, skip: int = 0, position: str =
     return numbered.filter(F.col(position) > skip) if skip else numbered
 
 
-def numbered(df: DataFrame, order: list, position: str = "position") -> DataFrame:
+def numbered(df: DataFrame, order: list, position: str = "position", position_type: str = "int") -> DataFrame:
     """The whole of ``df`` in ``order`` with a 1-based position.
 
     ``order`` must end with a unique key so the order is total.  The sort
@@ -30,7 +30,8 @@ def numbered(df: DataFrame, order: list, position: str = "position") -> DataFram
     the shared work folder: later steps then read fixed numbers, whatever
     partitioning adaptive execution picks for them.  Per-partition counts
     (one small row per partition) are summed into offsets.  No step gathers
-    the rows in one task.
+    the rows in one task.  Orders of more than two billion rows need the
+    ``position_type`` long.
     """
     sorted_ = materialize(
         df.orderBy(*order).select(
@@ -48,4 +49,4 @@ def numbered(df: DataFrame, order: list, position: str = "position") -> DataFram
     # One row per partition of the sort: bounded by the partition count.
     out = sorted_.join(F.broadcast(offsets), "_pid")
     local_rank = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1
-    return out.withColumn(position, (F.col("_off") + local_rank).cast("int")).drop("_pid", "_mid", "_off")
+    return out.withColumn(position, (F.col("_off") + local_rank).cast(position_type)).drop("_pid", "_mid", "_off")

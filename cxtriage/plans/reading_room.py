@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cxtriage.functions import labels as L
 from cxtriage.functions.names import contains_text
+from cxtriage.functions.timecols import as_of_literal
+from cxtriage.operators.curation import curated_studies
 from cxtriage.operators.examined import apply_examined
 from cxtriage.operators.joins import spread_null_key
 from cxtriage.operators.paging import numbered, page
-from cxtriage.operators.studies import newest_first, study_view, with_ingest_time
-from cxtriage.operators.worklist import priority_queue, severity_queue
+from cxtriage.operators.storage import write_curated
+from cxtriage.operators.studies import curated_study_view, newest_first, study_view, with_ingest_time
+from cxtriage.operators.worklist import priority_order, priority_queue, severity_queue, with_priority
+from cxtriage.plans.studies import STORE_COLUMNS
+from cxtriage.session import shared_work_dir
 from cxtriage.sources.tables import read_examined_changes, read_patients, read_predictions
 
 # Clock of the reading-room reports (UTC).
@@ -64,8 +71,6 @@ def priority_worklist_from_curated(spark: SparkSession, curated_path: str, start
     """
     import datetime as _dt
 
-    from cxtriage.operators.studies import curated_study_view
-
     curated = spark.read.parquet(curated_path)
     if start:
         curated = curated.filter(F.col("ingest_date") >= F.lit(_dt.date.fromisoformat(start) - _dt.timedelta(days=1)))
@@ -78,6 +83,36 @@ def priority_worklist_from_curated(spark: SparkSession, curated_path: str, start
     )
 
 
+CURATED_AT = "2025-03-25 00:00:00"
+
+
+def worklist_curated(spark: SparkSession, data_dir: str, curated_at: str = CURATED_AT, direction: str = "desc") -> DataFrame:
+    """The whole worklist, ranked from the curated study table with everything since ``curated_at`` applied.
+
+    The curated table, written to the shared work folder, holds the studies and
+    examined changes up to that time; only labels of later studies are decoded
+    after it.  The rows do not depend on the time of curation.
+    """
+    cut = as_of_literal(curated_at)
+    changes = read_examined_changes(spark, data_dir)
+    earlier, later = changes.filter(F.col("changed_at") < cut), changes.filter(F.col("changed_at") >= cut)
+    preds = with_ingest_time(read_predictions(spark, data_dir, STORE_COLUMNS))
+    is_new = F.coalesce(F.col("ingested_at") >= cut, F.lit(False))
+
+    path = f"{shared_work_dir(spark)}/cxtriage/curated/{uuid.uuid4().hex}"
+    old = apply_examined(study_view(preds.filter(~is_new)), earlier, keep_time=True)
+    write_curated(curated_studies(old), path)
+
+    columns = ["object_id", "ingested_at", "patient_id", "patient_name", "disease", "severity_level", "examined"]
+    ranked = curated_study_view(spark.read.parquet(path)).select(*columns)
+    new = apply_examined(study_view(preds.filter(is_new)), earlier).select(*columns)
+    current = apply_examined(ranked.unionByName(new), later)
+    return numbered(with_priority(current, AS_OF), priority_order(direction), position_type="long").select(
+        "position", "object_id", "patient_id", "patient_name", "disease", "severity_level", "examined",
+        "hours_waiting", "priority_score",
+    )
+
+
 SEVERITY_WORKLIST_LEVEL = 4
 
 
