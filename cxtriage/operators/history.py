@@ -44,17 +44,17 @@ def history_positions(studies: DataFrame, patients: DataFrame) -> DataFrame:
     return out.drop("_hour", "_id_part", "_rank", "_last", "_start")
 
 
-def with_previous(studies: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the same patient's study just before, null for the first.
+def with_previous(studies: DataFrame) -> DataFrame:
+    """Add ``previous``: the whole row of the same patient's study just before, null for the first.
 
     Every study needs a patient id and a time; equal times are ordered by object id.
     """
     in_chunk = Window.partitionBy(*CHUNK).orderBy("ingested_at", "object_id")
-    own = F.struct(*columns)
-    linked = _chunked(studies).withColumns(
-        {"_before": F.lag(own).over(in_chunk), "_last": F.lead("object_id").over(in_chunk).isNull()}
+    # Rows travel as one struct, so both readings below need the same columns and can share one shuffle.
+    packed = _chunked(studies.withColumn("_row", F.struct(*studies.columns)))
+    linked = packed.select(
+        *CHUNK, "_row", F.lag("_row").over(in_chunk).alias("_before"), F.lead("object_id").over(in_chunk).isNull().alias("_last")
     )
     by_hour = Window.partitionBy("patient_id").orderBy("_hour")
-    ends = linked.filter("_last").select(*CHUNK, F.lag(own).over(by_hour).alias("_earlier"))
-    out = linked.join(ends, CHUNK).withColumn("previous", F.coalesce("_before", "_earlier"))
-    return out.drop("_hour", "_id_part", "_before", "_last", "_earlier")
+    ends = linked.filter("_last").select(*CHUNK, F.lag("_row").over(by_hour).alias("_earlier"))
+    return linked.join(ends, CHUNK).select("_row.*", F.coalesce("_before", "_earlier").alias("previous"))
