@@ -37,7 +37,9 @@ def frequent_copies(digests: DataFrame, support: float = SUPPORT) -> DataFrame:
     most 1 / ``support`` rows.
     """
     rows = digests.count()
-    candidates = digests.stat.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
+    # As text, because the sketch compares binary values by identity.
+    sketch = digests.select(F.hex("digest").alias("digest")).stat.freqItems(["digest"], support)
+    candidates = sketch.select(F.explode("digest_freqItems").alias("digest")).select(F.unhex("digest").alias("digest"))
     return (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")

@@ -8,10 +8,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cxtriage.llm import simhash
 from cxtriage.llm.components import connected_components
-from cxtriage.llm.exact_dedup import drop_copies, mark_copies
+from cxtriage.llm.exact_dedup import drop_copies, frequent_copies, mark_copies, text_digest
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
 
@@ -33,6 +34,14 @@ def test_exact_copies_equal_brute_force(spark, support):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, x in found.items() if x[2])
 
 
+def test_frequent_copies_are_found_wherever_they_stand(spark):
+    # The first tenth of the rows share a text; every later row has its own.
+    text = F.when(F.col("id") < 1000, "often").otherwise(F.col("id").cast("string"))
+    digests = spark.range(0, 10_000, 1, 1).select("id", text_digest(text).alias("digest"))
+    found = frequent_copies(digests, support=0.05).collect()
+    assert [(bytes(r.digest), r.keep_id, r.group_size) for r in found] == [(hashlib.sha256(b"often").digest(), 0, 1000)]
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = spark.createDataFrame([(1, "a b"), (1, "a  b"), (None, "a b"), (None, "c")], "doc_id long, text string")
     for support in (0.001, 0.9):
