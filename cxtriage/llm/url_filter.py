@@ -29,7 +29,6 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-TEMPLATE_LEVELS = 5
 # Labelled URLs the parent's share counts for; deviations, in standard errors, that keep a branch apart.
 SMOOTHING = 10.0
 SEPARATION = 2.0
@@ -57,10 +56,14 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return fitting
 
 
-def path_template(path: Column, levels: int = TEMPLATE_LEVELS) -> Column:
-    """The path's segments with wildcards; what lies below the last level is one wildcard."""
-    segments = F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike(_WILD_SEGMENT), "*").otherwise(s))
-    return F.when(F.size(segments) > levels, F.concat(F.slice(segments, 1, levels - 1), F.array(F.lit("*")))).otherwise(segments)
+def path_template(path: Column) -> Column:
+    """All of the path's segments, with wildcards."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike(_WILD_SEGMENT), "*").otherwise(s))
+
+
+def _branch_key(segments: Column) -> Column:
+    """A short name of a branch, so that a deep path's many branches stay small."""
+    return F.md5(F.concat_ws("/", segments))
 
 
 def template_shares(labelled: DataFrame, prior: float) -> DataFrame:
@@ -69,13 +72,13 @@ def template_shares(labelled: DataFrame, prior: float) -> DataFrame:
     ``labelled`` has the columns host, template and blocked (null: not labelled).
     """
     leaves = labelled.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.sum(F.col("blocked").cast("long")).alias("blocked"))
-    leaves = persisted(leaves.withColumn("blocked", F.coalesce("blocked", F.lit(0))))
-    branches = F.explode(F.transform(F.sequence(F.lit(0), F.size("template")), lambda n: F.slice("template", F.lit(1), n))).alias("branch")
-    on_branch = leaves.select("host", "template", "n", "blocked", branches)
+    leaves = persisted(leaves.withColumns({"blocked": F.coalesce("blocked", F.lit(0)), "leaf": _branch_key(F.col("template"))}))
+    branches = F.transform(F.sequence(F.lit(0), F.size("template")), lambda n: _branch_key(F.slice("template", F.lit(1), n)))
+    on_branch = leaves.select("host", "leaf", "n", "blocked", F.posexplode(branches).alias("depth", "branch"))
     nodes = on_branch.groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).filter("n > 0")
     # From the host down: a branch that is much like its parent takes the parent's share.
-    ancestry = on_branch.select("host", "template", "branch").join(nodes, ["host", "branch"]).groupBy("host", "template").agg(
-        F.sort_array(F.collect_list(F.struct(F.size("branch").alias("depth"), "n", "blocked"))).alias("line")
+    ancestry = on_branch.select("host", "leaf", "depth", "branch").join(nodes, ["host", "branch"]).groupBy("host", "leaf").agg(
+        F.sort_array(F.collect_list(F.struct("depth", "n", "blocked"))).alias("line")
     )
 
     def descend(share: Column, node: Column) -> Column:
@@ -84,7 +87,8 @@ def template_shares(labelled: DataFrame, prior: float) -> DataFrame:
         apart = F.abs(node["blocked"] / node["n"] - share) > SEPARATION * spread / F.sqrt(node["n"])
         return F.when(apart, (node["blocked"] + SMOOTHING * share) / (node["n"] + SMOOTHING)).otherwise(share)
 
-    return ancestry.select("host", "template", F.aggregate("line", F.lit(prior), descend).alias("share"))
+    shares = ancestry.select("host", "leaf", F.aggregate("line", F.lit(prior), descend).alias("share"))
+    return leaves.select("host", "leaf", "template").join(shares, ["host", "leaf"]).select("host", "template", "share")
 
 
 def judge_urls(pages: DataFrame, url_col: str = "url", rules: Sequence[tuple[str, str]] = RULES, blocked_share: float = BLOCKED_SHARE) -> DataFrame:

@@ -38,6 +38,14 @@ def test_templates_learn_from_the_rules(spark):
     assert found["http://shop.net/item/95"] == "block" and found["http://shop.net/about"] == "allow"
 
 
+def test_deep_branches_with_opposite_labels_stay_apart(spark):
+    deep = "shop.net/a/b/c/d/e/f"
+    rules = [(verdict, f"{deep}/{name}/{i}") for verdict, name in (("block", "spam"), ("allow", "news")) for i in range(1, 9)]
+    pages = spark.createDataFrame([(f"http://{deep}/{name}/{i}",) for name in ("spam", "news") for i in range(1, 100)], "url string")
+    found = {r.url: r.verdict for r in url_filter.judge_urls(pages, rules=rules).filter("rule is null").collect()}
+    assert found == {f"http://{deep}/{name}/{i}": verdict for verdict, name in (("block", "spam"), ("allow", "news")) for i in (9, *range(90, 100))}
+
+
 def _measured(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(words, words[1:], words[2:], strict=False))
