@@ -192,18 +192,18 @@ def stored_images(accepted: DataFrame, files: DataFrame) -> DataFrame:
 def apply_intake(requests: DataFrame, files: DataFrame, patients: DataFrame, store_root: str, outputs: dict) -> dict:
     """Run the whole intake on a table of upload requests and write its results.
 
-    ``outputs`` names the targets: 'images' (image store root, partitioned by
-    batch folder), 'messages' (folder of JSON study messages), 'patients'
+    Images are stored under ``store_root``, where their messages say.
+    ``outputs`` names the other targets: 'messages' (the outbox), 'patients'
     (registry table to append auto-created patients to) and 'rejects'.
     Validation comes first; patients are only created for accepted uploads.
-    Returns counts of what was written.
+    A rerun adds nothing.  Returns the number of newly published messages.
     """
     from cxtriage.operators import storage
 
     screened = screen_uploads(requests, files)
     accepted = resolve_accepted(screened, patients)
-    storage.store_images(stored_images(accepted, files), outputs["images"])
-    published = storage.publish_messages(study_messages(accepted, store_root), "text", outputs["messages"])
+    storage.store_images(stored_images(accepted, files), store_root)
+    published = storage.publish_messages(study_messages(accepted, store_root), outputs["messages"])
     created = (
         accepted.filter("patient_created")
         .groupBy("name_key")
@@ -217,7 +217,7 @@ def apply_intake(requests: DataFrame, files: DataFrame, patients: DataFrame, sto
             iso_local_text(F.col("_r.received_at")).alias("created_at"),
         )
     )
-    storage.append_table(created, outputs["patients"])
+    storage.append_missing(created, outputs["patients"], "patient_id")
     rejects = screened.filter(F.col("reject_reason").isNotNull()).select("request_id", "reject_reason")
-    storage.write_new_version(rejects, outputs["rejects"])
+    storage.append_missing(rejects, outputs["rejects"], "request_id")
     return {"published": published}

@@ -45,7 +45,7 @@ kept AS (
   SELECT s.rid,
          CASE WHEN s.probs IS NULL OR s.error IS NOT NULL THEN
                 [{'disease': 'Error', 'probability': 0.0, 'severity_level': -1, 'severity_name': 'Lỗi',
-                  'description': 'Không thể phân tích: ' || coalesce(s.error, s.missing)}]
+                  'description': 'Ảnh chưa có kết quả: ' || coalesce(s.error, s.missing)}]
               WHEN agg.fl IS NULL THEN
                 [{'disease': 'No Finding', 'probability': 1.0, 'severity_level': 0, 'severity_name': 'Bình thường',
                   'description': 'Không phát hiện bất thường'}]

@@ -44,7 +44,7 @@ LEVEL_NAMES = {
 NO_FINDING = ("No Finding", 1.0, 0, "Bình thường", "Không phát hiện bất thường")
 ERROR_FINDING = ("Error", 0.0, -1, "Lỗi")
 # Prefix of the Error finding's description; the failure message follows it.
-ERROR_DESCRIPTION_PREFIX = "Không thể phân tích: "
+ERROR_DESCRIPTION_PREFIX = "Ảnh chưa có kết quả: "
 UNKNOWN_SEVERITY = (0, "Không xác định", "")
 
 # Decision threshold the scoring job applies to every label.

@@ -102,3 +102,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder that the calling job has made in the shared work folder."""
+    if not path.startswith(f"{shared_work_dir(spark)}/cxtriage/"):
+        raise ValueError(f"{path} is no intermediate folder")
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return df.select(*columns) if columns else df
 
 
+def read_appended(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+    """A table with the files appended to it so far: all of ``<name>*.parquet``, as its stream reads them."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet").select(*columns)
+
+
 def read_predictions(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The prediction store as exported: one row per stored study."""
     return read_table(spark, data_dir, "predictions", columns)

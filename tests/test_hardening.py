@@ -63,5 +63,6 @@ def test_loads_into_one_batch_keep_each_others_images(spark, scratch):
     load(("batch_001", "a.png", b"1"), ("batch_002", "c.png", b"3"))
     load(("batch_001", "b.png", b"2"))
     load(("batch_001", "a.png", b"9"))
-    stored = {(r.batch, r.image_index): bytes(r.content) for r in spark.read.parquet(f"{scratch}/images").collect()}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch}/images").collect()
+    stored = {tuple(r.path.rsplit("/", 2)[1:]): bytes(r.content) for r in files}
     assert stored == {("batch_001", "a.png"): b"9", ("batch_001", "b.png"): b"2", ("batch_002", "c.png"): b"3"}
