@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cxtriage.llm import html_text, quality_rules, url_filter
@@ -89,7 +91,7 @@ def test_longest_common_subsequence():
 
 
 def _text(html):
-    return html_text.main_text(html_text.page_lines(html), None)
+    return html_text.main_text(html_text.page_lines(html))
 
 
 def test_parts_that_hold_the_article_stay():
@@ -120,3 +122,41 @@ def test_left_out_parts_end_where_html_ends_them():
         '<div class="ad">Buy<p>now</div>Real text': "Real text",
     }
     assert {html: _text(html) for html in cases} == cases
+
+
+def test_quotes_hold_values_only_after_an_equals_sign():
+    cases = {
+        "<article><p title=don't>Real text</p><p>more</p><p>it's</p></article>": "Real text\nmore\nit's",
+        '<p class="a"">Real text': "Real text",
+        """<p title="a>b" data-x='"' hidden>Real text<a href=x="y>more</a>""": "Real textmore",
+        "<p>1 < 2 </ nothing>and <!x>more<!-- gone": "1 < 2 and more",
+        "<p>Real text<a href=": "Real text",
+    }
+    assert {html: _text(html) for html in cases} == cases
+
+
+@pytest.mark.parametrize("name", ["ad-slot", "share-buttons", "comment-list", "comments-section", "site-footer_2", "big nav"])
+def test_names_that_begin_with_their_purpose_are_left_out(name):
+    assert _text(f'<p>Real text</p><div id="{name}">Buy</div><div class="adapter with-{name.replace(" ", "-")}">more</div>') == "Real text\nmore"
+
+
+@pytest.mark.parametrize("part", ["<a b=c ", "<!x", "</script ", "<script>", "<b>", "<i><b>", "</i><p>", '<a b="', "<div class=ad>", "<li>x", "<table><td>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.process_time()
+    _text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8  # seconds for 1 MB, on a slow machine
+
+
+def test_texts_do_not_depend_on_partitions(spark):
+    # A made-up site without article marks: neighbours share lines, some pages are copies.
+    pages = [(i, f"http://{'ab'[i % 7 == 0]}.net/{i // 3:03}", "".join(f"<p>line {(i // 2 + k) % 11}</p>" for k in range(4)) + f"<p>own {i // 4}</p>") for i in range(120)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = [{tuple(r) for r in html_text.extract_text(table.repartition(n)).collect()} for n in (1, 40)]
+    assert found[0] == found[1] and len(found[0]) == 120
+    assert len({text for *_, text in found[0]}) > 20
+
+
+def test_a_page_loses_what_it_shares_with_either_neighbour(spark):
+    pages = [(1, "http://a.net/1", "<p>x</p><p>one"), (2, "http://a.net/2", "<p>x</p><p>two</p><p>y"), (3, "http://a.net/3", "<p>three</p><p>y"), (4, "http://a.net/3", "<p>three</p><p>y")]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "one", 2: "two", 3: "three", 4: "three"}
