@@ -16,8 +16,9 @@ packed as often as they occur.  An empty table gives an empty result.
 from __future__ import annotations
 
 import os
-import struct
+import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -37,8 +38,13 @@ END_TOKEN = 1
 PATTERN_DOCUMENTS = 3
 # Patterns are made of lengths rounded up to this fraction of a sequence.
 LENGTH_STEPS = 64
-# Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+# Distinct words in each half of a worker's memory, and the bytes up to which a word is kept there: 200 MB at most.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_BYTES = 40
+
+_SIGNS = bytes(set(range(33, 127)) - set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))
+# A stop or comma that may belong to the signs before it, as it follows no letter a-z, digit or Latin-1 letter.
+_JOINED_STOP = re.compile(rb"[.,](?<![a-z0-9][.,])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][.,])\s")
 
 
 class _WordIds(dict):
@@ -50,32 +56,40 @@ class _WordIds(dict):
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.older: dict[bytes, bytes] = {}
+        self.merged = self.tokenizer.model.tokenize
         self.characters = byte_characters()
 
-    def _ids(self, word: bytes) -> list[int]:
+    def _encoded(self, word: bytes) -> bytes:
+        if word.isalpha():
+            # One word of Latin letters needs no splitting, only the merges.
+            ids = [t.id for t in self.merged(str(word.lower(), "ascii"))]
+            return array("I", ids).tobytes()
         text = word.decode()
+        stem = word.rstrip(_SIGNS)
+        if len(stem) < len(word) and stem and b"<|" not in word and (last := stem.decode()[-1]) < "\u0100" and last.isalnum():
+            # Signs after a Latin letter or a digit are always tokens of their own.
+            return self[stem] + self[word[len(stem) :]]
         if text.isalpha() and max(text) < "\u0100":
-            # One word of Latin letters needs no splitting, only the merges.
-            return [t.id for t in self.tokenizer.model.tokenize(text.lower().encode().decode("latin-1").translate(self.characters))]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+            return array("I", [t.id for t in self.merged(text.lower().encode().decode("latin-1").translate(self.characters))]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        packed = self.older.get(word)
-        if packed is None:
-            if word[-1:] in (b".", b",") and word[:-1].isalpha():
-                packed = self[word[:-1]] + self[word[-1:]]
-            else:
-                ids = self._ids(word)
-                packed = struct.pack(f"<{len(ids)}I", *ids)
-        self[word] = packed
+        packed = self.older.get(word) or self._encoded(word)
+        if len(word) <= REMEMBERED_BYTES:
+            if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = packed
         return packed
 
     def of_text(self, text: bytes) -> bytes:
         # Case makes no difference to the tokenizer except in special tokens.
-        return b"".join([self[w] for w in (text if b"<|" in text else text.lower()).split()])
+        if b"<|" not in text:
+            text = text.lower()
+            if not _JOINED_STOP.search(text):
+                # Detached stops leave fewer different words to encode and remember.
+                text = text.replace(b". ", b" . ").replace(b", ", b" , ").replace(b".\n", b" .\n")
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)

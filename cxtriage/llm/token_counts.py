@@ -35,6 +35,8 @@ TOKEN_LIMIT = 512
 # Characters a chunk holds, words a worker remembers and states it keeps before it starts afresh.
 CHUNK = 256
 REMEMBERED_WORDS = 400_000
+# Longer stretches, as in languages without spaces, are counted anew each time.
+REMEMBERED_LETTERS = 40
 COMPILED_STATES = 400_000
 
 # What the split machine reads.  A contraction is an apostrophe that 1 or 2 fitting letters follow;
@@ -153,7 +155,8 @@ class MergeMachine(dict):
             move = moves.get(state * 256 + byte) or self._compile(state, byte)
             state = move >> 6
             count += (move & 63) - 32
-        self[word] = count
+        if len(word) <= REMEMBERED_LETTERS:
+            self[word] = count
         return count
 
 

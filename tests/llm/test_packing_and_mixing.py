@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from hypothesis import given, settings
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cxtriage.llm.mixing import mix_sources, source_weights
-from cxtriage.llm.packing import nonnegative_least_squares, pack_documents, plan_sequences
+from cxtriage.llm.packing import REMEMBERED_BYTES, nonnegative_least_squares, pack_documents, plan_sequences, word_ids_of
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -82,3 +84,14 @@ def test_a_budget_cuts_and_an_entropy_is_met(spark):
     docs = table(spark, ["a b c d e"] * 400)
     cut = mix_sources(docs, budget=500)
     assert cut.agg(F.sum("tokens")).first()[0] == 500 and cut.select("doc_id").distinct().count() == 100
+
+
+def test_words_encode_as_in_the_library_and_long_ones_are_not_kept():
+    words, library = word_ids_of(Path(PATH).read_text(encoding="utf-8")), Tokenizer.from_file(PATH)
+    pick = random.Random(4)
+    ends = [".", ", ", ". ", ".\n", "'s", "'S.", "<|endoftext|>", "<|EndOfText|>.", "&&&", "”. ", "x. y, ”. z"]
+    texts = ["".join(pick.choices("aZé ÉßİıΣς.,!'’”<|>_0²½漢字🙂ﬁ\u0338 \n\t", k=pick.randint(0, 12))) + pick.choice(ends) for _ in range(5000)]
+    texts += ["漢字" * 5000, "letters" * 5000]
+    for text in texts:
+        assert np.frombuffer(words.of_text(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(map(len, words)) <= REMEMBERED_BYTES
