@@ -2,11 +2,12 @@
 
 Two bags of hashed word n-grams model the corpus and a target (documents
 labelled good).  A document's log weight is the log ratio of its likelihood
-under the two models; documents are then drawn without replacement in
-proportion to their weights, by adding Gumbel noise to the log weights and
-taking the k largest.  k is the number of documents whose weight is not below
-that of nearly all target documents, so documents that look like the target
-stay and the clearly different ones go.
+under the two models, scaled to a common length; documents are then drawn
+without replacement in proportion to their weights, by adding Gumbel noise to
+the log weights and taking the k largest.  k is the number of documents whose
+weight reaches a floor that parts the labelled good documents from the bad
+ones, so documents that look like the target stay and the clearly different
+ones go.
 
 Defined cases: a null or empty text has no n-grams and weight 0.  The noise
 depends on the id only: rows that share an id and a text share the decision.
@@ -27,9 +28,13 @@ from pyspark.sql import functions as F
 from cxtriage.llm.common import bounded_sample, free_name, persisted, read_table, ship_package, text_slices
 
 BUCKETS = 10_000
+# Every text weighs as if it had so many n-grams: long texts would else collect far larger weights, good or bad, than short ones.
+COMMON_LENGTH = 10_000
 # At most so many labelled documents stand for the target (chosen by a hash of their ids).
 TARGET_ROWS = 20_000
-# The share of target documents whose weights may lie below the selection's cut.
+# A lost target document weighs as much as so many bad ones kept, each as a share of its kind.
+LOSS_WEIGHT = 50
+# Without any document labelled bad, the share of target documents below the selection's cut.
 TARGET_LOSS = 0.005
 
 
@@ -82,7 +87,8 @@ def log_weight(log_ratios: np.ndarray) -> Callable[[Column], Column]:
     """The column function giving a text's log importance weight."""
 
     def weigh(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(log_ratios[ngram_buckets(t or b"")].sum()) for t in texts], dtype=float)
+        found = (log_ratios[ngram_buckets(t or b"")] for t in texts)
+        return pd.Series([COMMON_LENGTH * float(x.mean()) if len(x) else 0.0 for x in found], dtype=float)
 
     weigh_column = F.pandas_udf(weigh, "double")
     return lambda text: weigh_column(text.cast("string").cast("binary"))
@@ -113,11 +119,28 @@ def kth_largest(values: DataFrame, name: str, k: int, slices: int = 1024) -> flo
     return low
 
 
+def selection_floor(good: np.ndarray, bad: np.ndarray) -> float | None:
+    """The log weight from which documents are wanted, by those of labelled ones; None without good ones.
+
+    It lies in the middle between two of them, where good ones lost and bad ones kept cost least together.
+    """
+    if not len(good):
+        return None
+    if not len(bad):
+        return float(np.quantile(good, TARGET_LOSS))
+    seen = np.unique(np.concatenate([good, bad]))
+    cuts = np.concatenate([seen[:1], (seen[1:] + seen[:-1]) / 2])
+    lost = np.searchsorted(np.sort(good), cuts) / len(good)
+    kept = 1 - np.searchsorted(np.sort(bad), cuts) / len(bad)
+    return float(cuts[(LOSS_WEIGHT * lost + kept).argmin()])
+
+
 def fit_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 7,
                   target_rows: int = TARGET_ROWS) -> tuple[DataFrame, Callable[[Column], Column], float]:
     """Every document's (id, log_weight, draw), the weight function, and the smallest draw that is selected.
 
-    ``labels`` has the columns ``doc_id`` and ``quality``; 1 marks a target document.
+    ``labels`` has the columns ``doc_id`` and ``quality``; 1 marks a target document, 0 a bad one.
+    At most ``target_rows`` of each kind are used.
     """
     good = labels.filter(F.col("quality") == 1).select(F.col("doc_id").alias("id")).distinct()
     half = F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(2)) == 0
@@ -125,8 +148,12 @@ def fit_selection(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     weigh = log_weight(fit_log_ratios(docs, target.filter("fits"), id_col, text_col))
     weights = docs.select(F.col(id_col).alias("id"), weigh(F.col(text_col)).alias("log_weight"))
     draws = persisted(weights.withColumn("draw", F.col("log_weight") + gumbel(F.col("id"), seed)))
-    # The other half of the target sets the cut, as the model favours what it has counted.
-    floor = draws.join(F.broadcast(target.filter("not fits")), "id", "left_semi").agg(F.percentile_approx("log_weight", TARGET_LOSS, 10_000)).first()[0]
+    # The other half of the target helps to set the cut, as the model favours what it has counted.
+    bad = bounded_sample(labels.filter(F.col("quality") == 0).select(F.col("doc_id").alias("id")).distinct(), "id", target_rows, seed)
+    labelled = target.filter("not fits").select("id", F.lit(True).alias("good")).unionByName(bad.withColumn("good", F.lit(False)))
+    found = draws.join(F.broadcast(labelled), "id").select("good", "log_weight").toPandas()
+    is_good = found["good"].to_numpy(bool)
+    floor = selection_floor(found["log_weight"].to_numpy()[is_good], found["log_weight"].to_numpy()[~is_good])
     wanted = 0 if floor is None else draws.filter(F.col("log_weight") >= floor).count()
     return draws, weigh, kth_largest(draws, "draw", wanted) if wanted else float("-inf")
 
