@@ -24,9 +24,22 @@ def decode_findings(text: Column) -> Column:
 
     Null, empty or undecodable text gives null.  Missing keys are null.
     """
-    # The parser stops after the first value, so text behind it shows only in how the label ends.
-    complete = text.rlike(r"[\]}]\s*$")
-    return F.when(complete, F.from_json(text, FINDINGS_DDL, {"allowSingleQuotes": "false"})).cast(FINDINGS_DDL)
+    start = F.regexp_extract(text, r"^\s*([\[{])", 1)
+    lists = only_value(text, f"array<{FINDINGS_DDL}>", "[]")
+    objects = only_value(text, FINDINGS_DDL, "{}")
+    return F.when(start == "[", F.get(lists, 0)).when(start == "{", F.slice(objects, 1, 1)).cast(FINDINGS_DDL)
+
+
+def only_value(text: Column, ddl: str, end: str) -> Column:
+    """``text`` parsed as the first of two array elements, or null if it isn't exactly one JSON value.
+
+    The parser stops after a complete value, whatever follows.  Inside an array
+    that ends with the value ``end``, anything behind the text shows: it is no
+    JSON, or the number of elements is wrong.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), ddl, {"allowSingleQuotes": "false"})
+    # The filter looks at the parsed value without parsing it a second time.
+    return F.get(F.filter(F.array(parsed), lambda p: F.size(p) == 2), 0)
 
 
 def label_status(text: Column, decoded: Column) -> Column:

@@ -95,19 +95,17 @@ def object_id_range(id_col: Column, lo: str | None, hi: str | None) -> Column:
 
     The first 8 hex digits of an object id are its insert time, so a time
     range is a range of id text.  Stated on the stored column, it reaches
-    the Parquet scan and skips row groups by their id statistics.  Both
-    lower- and upper-case hex digits are covered; the exact test on the
+    the Parquet scan and skips row groups by their id statistics.  Capitals
+    sort before small letters, so a range from the lower bound in capitals to
+    the upper one in small letters holds every spelling; the exact test on the
     decoded time still follows.
     """
-    conds = []
-    for case in (str.lower, str.upper):
-        c = F.lit(True)
-        if lo is not None:
-            c = c & (id_col >= F.lit(case(f"{_epoch(lo):08x}")))
-        if hi is not None:
-            c = c & (id_col < F.lit(case(f"{_epoch(hi):08x}")))
-        conds.append(c)
-    return conds[0] | conds[1]
+    inside = F.lit(True)
+    if lo is not None:
+        inside = inside & (id_col >= F.lit(f"{_epoch(lo):08X}"))
+    if hi is not None:
+        inside = inside & (id_col < F.lit(f"{_epoch(hi):08x}"))
+    return inside
 
 
 def filter_date_range(df, ts_col: str, start: str | None = None, end: str | None = None, id_col: str | None = None):

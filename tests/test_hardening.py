@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from cxtriage.functions.images import image_size
 from cxtriage.functions.labels import decode_findings
 from cxtriage.functions.names import contains_text
+from cxtriage.functions.timecols import object_id_range
 from cxtriage.operators.findings import threshold_and_enrich
 from cxtriage.operators.messages import parse_messages
 from cxtriage.operators.storage import store_images
+from cxtriage.plans import dashboards, streams
+from cxtriage.sources.tables import read_predictions
 from cxtriage.streaming.sources import read_table_stream
 
 
@@ -29,11 +34,22 @@ def test_probabilities_meet_labels_by_slot_number(spark):
 
 def test_text_that_is_not_json_is_rejected(spark):
     # Made-up labels and messages.
-    bad = ["{'disease': 'x'}", '[{"disease":"x"}] tail', '{"disease":"x"} tail']
+    bad = ["{'disease': 'x'}", '[{"disease":"x"}] tail', '{"disease":"x"} tail', '{"disease":"x"} {"a":1}', '{"disease":"x"},{}', '[{"disease":"x"}] []', '{"disease":"x"}]', "null"]
     labels = spark.createDataFrame([(t,) for t in [*bad, '{"disease":"x"}\n']], "t string")
-    assert [r.d is None for r in labels.select(decode_findings(F.col("t")).alias("d")).collect()] == [True, True, True, False]
-    messages = spark.createDataFrame([(t.encode(),) for t in ["{'Image Index': 'a'}", '{"Image Index":"a"} x', '{"Image Index":"a"}']], "value binary")
-    assert [r.malformed for r in parse_messages(messages).collect()] == [True, True, False]
+    assert [r.d is None for r in labels.select(decode_findings(F.col("t")).alias("d")).collect()] == [True] * len(bad) + [False]
+    texts = ["{'Image Index': 'a'}", '{"Image Index":"a"} x', '{"Image Index":"a"} {"a":1}', '{"Image Index":"a"}}', '{"Image Index":"a}b"}', '{"Image Index":{"b":1}}\n']
+    messages = spark.createDataFrame([(t.encode(),) for t in texts], "value binary")
+    assert [r.image_index for r in parse_messages(messages).collect()] == [None] * 4 + ["a}b", '{"b":1}']
+
+
+def test_date_ranges_keep_ids_that_mix_cases(spark):
+    # 67Ea0000 and its neighbours, spelled in every case.
+    spelled = [f"{a}{b}0000{'0' * 16}" for a in ("67e", "67E") for b in ("a", "A", "9", "b", "B")]
+    ids = spark.createDataFrame([(i,) for i in [*spelled, "66" + "f" * 22, "68" + "0" * 22]], "i string")
+    lo, hi = (str(dt.datetime.fromtimestamp(x, dt.UTC).replace(tzinfo=None)) for x in (0x67EA0000, 0x67EB0000))
+    kept = {r.i for r in ids.filter(object_id_range(F.col("i"), lo, hi)).collect()}
+    assert {i for i in spelled if i[3] in "aA"} <= kept
+    assert all(i[:2] == "67" for i in kept)  # the exact test on the decoded time follows
 
 
 def test_final_sigma_matches_sigma(spark):
@@ -66,3 +82,14 @@ def test_loads_into_one_batch_keep_each_others_images(spark, scratch):
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch}/images").collect()
     stored = {tuple(r.path.rsplit("/", 2)[1:]): bytes(r.content) for r in files}
     assert stored == {("batch_001", "a.png"): b"9", ("batch_001", "b.png"): b"2", ("batch_002", "c.png"): b"3"}
+
+
+def test_live_dashboard_includes_added_files(spark, small_dir, scratch):
+    stored = read_predictions(spark, small_dir)
+    stored.write.parquet(f"{scratch}/predictions.parquet")
+    streams.live_dashboard_stream(spark, scratch).count()
+    stored.write.parquet(f"{scratch}/predictions_2.parquet")
+    stored.unionByName(stored).write.parquet(f"{scratch}/both/predictions.parquet")
+    for as_of in ("2025-04-01 00:00:00", "2025-02-10 12:00:00"):
+        live, whole = streams.live_dashboard_stream(spark, scratch, as_of), dashboards.dashboard_stats(spark, f"{scratch}/both", as_of)
+        assert sorted(map(str, live.collect())) == sorted(map(str, whole.collect()))
