@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -104,9 +107,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete an intermediate folder that the calling job has made in the shared work folder."""
-    if not path.startswith(f"{shared_work_dir(spark)}/cxtriage/"):
-        raise ValueError(f"{path} is no intermediate folder")
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+@contextmanager
+def intermediate_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared work folder for one step's files, deleted when the step ends."""
+    folder = f"{shared_work_dir(spark)}/cxtriage/steps/{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
