@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 import time
 from collections import Counter
@@ -48,6 +50,63 @@ def test_deep_branches_with_opposite_labels_stay_apart(spark):
     assert found == {f"http://{deep}/{name}/{i}": verdict for verdict, name in (("block", "spam"), ("allow", "news")) for i in (9, *range(90, 100))}
 
 
+def _tree_shares(pages, rules):
+    """Every URL's share of blocked URLs in the template tree, one host and branch at a time."""
+    def rule(host, path):
+        fit = [(len(r), v) for v, r in rules if f".{host}".endswith("." + r.split("/")[0]) and path.startswith("/" + r.split("/", 1)[1])]
+        return max(fit)[1] if fit else None
+
+    places, hosts = Counter(), Counter(host for host, _ in pages)
+    for host, path in pages:
+        places.update((host, i, s) for i, s in enumerate(path.split("/")[1:]))
+    templates = [
+        (host, *(s if places[host, i, s] > max(hosts[host] ** 0.5, hosts[host] / 100 - 1e-9) else "*" for i, s in enumerate(path.split("/")[1:])))
+        for host, path in pages
+    ]
+    verdicts = [rule(*p) for p in pages]
+    prior = verdicts.count("block") / sum(v is not None for v in verdicts)
+    nodes = {}
+    for template, verdict in zip(templates, verdicts, strict=True):
+        for depth in range(1, len(template) + 1):
+            n, blocked = nodes.get(template[:depth], (0, 0))
+            nodes[template[:depth]] = (n + (verdict is not None), blocked + (verdict == "block"))
+    steps = {k: math.floor(math.asin(math.sqrt((b + 10 * prior) / (n + 10))) * 16 / math.pi) for k, (n, b) in nodes.items() if n}
+    out = []
+    for template in templates:
+        share = prior
+        for depth in range(1, len(template) + 1):
+            here = template[:depth]
+            alike = [nodes[k] for k in steps if k[:-1] == here[:-1] and steps[k] == steps.get(here) and (depth > 1 or k == here)]
+            n, blocked = sum(a for a, _ in alike), sum(b for _, b in alike)
+            if n and abs(blocked / n - share) > 2 * math.sqrt((share * n + 0.5) * ((1 - share) * n + 0.5)) / n / math.sqrt(n):
+                share = (blocked + 10 * share) / (n + 10)
+        out.append(share)
+    return out
+
+
+def test_tree_equals_one_built_branch_by_branch(spark):
+    pick = random.Random(8)
+    rules = [("block", "a.net/user/b"), ("allow", "a.net/user/"), ("block", "a.net/shop/x/1"), ("allow", "b.net/"), ("block", "c.net/t1"), ("allow", "c.net/t3/4")]
+    pages = []
+    for _ in range(1500):
+        kinds = [f"/user/{pick.choice('abcdefgh')}{pick.randint(0, 99)}/posts", f"/shop/{pick.choice('xyz')}/{pick.randint(0, 300)}", f"/t{pick.randint(0, 5)}/{pick.randint(0, 60)}", "/about"]
+        pages.append((pick.choice(["a.net", "b.net", "c.net", "c.net"]), pick.choice(kinds)))
+    table = spark.createDataFrame([(i, f"http://{h}{p}", "x") for i, (h, p) in enumerate(pages)], "page_id long, url string, names string")
+    found = url_filter.judge_urls(table, rules=rules).orderBy("page_id").collect()
+    assert [r.blocked_share for r in found] == pytest.approx(_tree_shares(pages, rules)) and {r.names for r in found} == {"x"}
+    assert len({round(r.blocked_share, 6) for r in found}) > 4
+
+
+def test_varying_segments_are_one_template_and_alike_branches_count_together(spark):
+    users = spark.createDataFrame([("a.net", ["user", name, "posts"]) for name in "abcdefghij"], "host string, segments array<string>")
+    assert sorted(url_filter.host_names(users).first().names) == ["0/user", "2/posts"]
+    # Three blocked URLs say little about one section, but thirty about ten alike.
+    sections = [("a.net", [f"s{i}"], True) for i in range(10) for _ in range(3)] + [("a.net", ["news"], False)] * 60
+    shares = url_filter.template_shares(spark.createDataFrame(sections, "host string, template array<string>, blocked boolean"), 1 / 3)
+    found = {r.template[0]: r.share for r in shares.collect()}
+    assert all(found[f"s{i}"] == pytest.approx((30 + 10 / 3) / 40) for i in range(10)) and found["news"] < 0.1
+
+
 def _measured(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(words, words[1:], words[2:], strict=False))
