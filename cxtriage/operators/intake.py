@@ -64,12 +64,25 @@ def validate_demographics(requests: DataFrame) -> DataFrame:
     )
 
 
+def staged_files(files: DataFrame, requests: DataFrame) -> DataFrame:
+    """The files between the first and last staged path of the requests.
+
+    Both ends are known before the scan starts and reach it as a filter, so of a
+    table laid out by path (``storage.write_by_path``) only the parts that can
+    hold the requests' files are read, not all images ever stored.
+    """
+    staged = requests.select("staged_path").filter("staged_path is not null")
+    # Top-1 queries: Spark would merge a minimum and a maximum into one record, whose fields don't reach the scan.
+    first, last = (staged.orderBy(end).limit(1).scalar() for end in (F.asc("staged_path"), F.desc("staged_path")))
+    return files.filter((F.col("path") >= first) & (F.col("path") <= last))
+
+
 def screen_uploads(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Requests with the first failing check of demographics and staged file, else null.
 
     Adds ``reject_reason`` and the staged file's ``length`` and ``extension``.
     """
-    facts = file_facts(files).withColumnRenamed("path", "_fpath").withColumnRenamed("extension", "_fext")
+    facts = file_facts(staged_files(files, requests)).withColumnRenamed("path", "_fpath").withColumnRenamed("extension", "_fext")
     j = requests.join(facts, F.col("staged_path") == F.col("_fpath"), "left")
     demo = registry.demographics_reason(
         F.col("patient_id"), F.col("patient_name"), F.col("patient_age"), F.col("patient_sex"), F.col("follow_up")
@@ -184,7 +197,7 @@ def stored_images(accepted: DataFrame, files: DataFrame) -> DataFrame:
         batch_folder(F.col("received_at")).alias("batch"),
         new_image_index(F.col("request_id"), F.col("file_extension")).alias("image_index"),
     )
-    return names.join(files.select(F.col("path").alias("staged_path"), "content"), "staged_path").select(
+    return names.join(staged_files(files, names).select(F.col("path").alias("staged_path"), "content"), "staged_path").select(
         "batch", "image_index", "content"
     )
 
