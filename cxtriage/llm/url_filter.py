@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cxtriage.llm.common import free_name, persisted, read_table
+from cxtriage.operators.joins import materialize
 
 # (verdict, host and start of the path); a rule also fits the host's subdomains.
 RULES = (
@@ -80,7 +81,8 @@ def host_names(urls: DataFrame) -> DataFrame:
     totals = urls.groupBy("host").agg(F.count("*").alias("urls"))
     placed = urls.select("host", F.posexplode("segments").alias("place", "segment"))
     counts = placed.groupBy("host", _at_place(F.col("segment"), F.col("place")).alias("name")).agg(F.count("*").alias("n"))
-    named = counts.join(totals, "host").filter((F.col("n") > F.sqrt("urls")) & (F.col("n") >= NAME_SHARE * F.col("urls")))
+    # A name occurs twice at least, which most varying segments don't.
+    named = counts.filter("n > 1").join(totals, "host").filter((F.col("n") > F.sqrt("urls")) & (F.col("n") >= NAME_SHARE * F.col("urls")))
     return named.groupBy("host").agg(F.collect_list("name").alias("names"))
 
 
@@ -136,11 +138,12 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: Sequence[tuple[str
     parsed = pages.withColumns({"host": url_host(url), "path": url_path(url)}).withColumns(
         {listed: longest_rule(F.col("host"), F.col("path"), rules), template: path_segments(F.col("path"))}
     )
-    known = persisted(host_names(parsed.select("host", F.col(template).alias("segments")))).toDF("host", names)
+    # Written as tables, both are broadcast if their size allows; else a frequent host's join can be split.
+    known = materialize(host_names(parsed.select("host", F.col(template).alias("segments"))), max_files=None).toDF("host", names)
     parsed = parsed.join(known, "host", "left").withColumn(template, path_template(F.col(template), F.col(names)))
     labelled = parsed.select("host", F.col(template).alias("template"), (F.col(listed)["verdict"] == "block").alias("blocked"))
     prior = labelled.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0
-    shares = template_shares(labelled, prior).toDF("host", template, "blocked_share")
+    shares = materialize(template_shares(labelled, prior), max_files=None).toDF("host", template, "blocked_share")
     learnt = F.when(F.col("blocked_share") >= blocked_share, "block").otherwise("allow")
     return (
         parsed.select(*own, "host", "path", listed, template)
