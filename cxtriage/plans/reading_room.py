@@ -13,6 +13,7 @@ from cxtriage.functions.timecols import as_of_literal
 from cxtriage.operators.curation import curated_studies
 from cxtriage.operators.examined import apply_examined
 from cxtriage.operators.joins import spread_null_key
+from cxtriage.operators.nameindex import search_name_index, write_name_index
 from cxtriage.operators.paging import numbered, page
 from cxtriage.operators.storage import write_curated
 from cxtriage.operators.studies import curated_study_view, newest_first, study_view, with_ingest_time
@@ -218,3 +219,19 @@ def name_search(spark: SparkSession, data_dir: str, text: str = NAME_SEARCH_TEXT
     hits = joined.filter(contains_text(F.col("patient_name"), needle) | F.col("_reg_id").isNotNull()).drop("_reg_id")
     return numbered(hits, newest_first()).select("position", "object_id", "patient_id", "patient_name", "ingested_at")
 
+
+def run_name_index(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write an index of all studies by parts of their patients' names to the fresh folder ``out_path``."""
+    preds = with_ingest_time(read_predictions(spark, data_dir, ["object_id", "patient_id", "patient_name"]))
+    write_name_index(preds, read_patients(spark, data_dir, ["patient_id", "patient_name"]), out_path)
+
+
+def indexed_name_search(spark: SparkSession, data_dir: str, text: str = NAME_SEARCH_TEXT) -> DataFrame:
+    """The studies that ``name_search`` finds, by an index that is written first.
+
+    To search more than once, write the index with ``run_name_index`` and call ``search_name_index`` on it.
+    """
+    path = f"{shared_work_dir(spark)}/cxtriage/names/{uuid.uuid4().hex}"
+    run_name_index(spark, data_dir, path)
+    hits = search_name_index(spark, path, text.strip())
+    return numbered(hits, newest_first()).select("position", "object_id", "patient_id", "patient_name", "ingested_at")
