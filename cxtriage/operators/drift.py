@@ -6,9 +6,10 @@ values of the week its own share stands still while the baseline's can only
 rise, so the largest gap lies at a value of the week or just below one; the
 baseline is never paired with every week.
 
-Probabilities are counted by value first.  Cumulative counts are then taken
-inside narrow ranges of values and joined with the sums of the ranges below,
-so no task sorts all probabilities of a disease.
+Values are dealt to tasks by narrow ranges, counted, and reduced to the
+lowest and highest gap of every range and week; the few sums of the ranges
+below are added afterwards.  The number of tasks follows the number of rows,
+so a task's memory doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cxtriage.operators.joins import materialize
 from cxtriage.schemas import DEFAULT_THRESHOLD
 
 WEEK_SECONDS = 7 * 86400
 RANGES = 1024
+# A row holds one probability for every disease.
+ROWS_PER_TASK = 25_000
 
 
 def _value_range(value: Column) -> Column:
@@ -48,47 +52,56 @@ def score_drift(scores: DataFrame, model_labels: DataFrame, first_day: dt.date,
     Both baseline columns are null where the baseline has no probability.
     """
     series = ["model_version", "disease"]
+    tasks = scores.count() // ROWS_PER_TASK + 1
+    # Dealt out as rows: one file of scores holds many times as many probabilities.
+    spread = scores.select("model_version", "scored_at", "probs", "error").repartition(tasks, "scored_at", "probs")
+    week = F.when(F.col("week") < baseline_weeks, -1).otherwise(F.col("week"))
+    values = weekly_probabilities(spread, model_labels, first_day).withColumn("week", week)
     in_baseline = F.col("week") < 0
+
+    # One row for each disease and week.
+    found = F.count_if(F.col("value") >= threshold)
+    totals = values.groupBy(*series, "week").agg(F.count("*").alias("scores"), found.alias("found"))
+    baseline = totals.filter(in_baseline).select(*series, F.col("scores").alias("base_scores"), F.col("found").alias("base_found"))
+    totals = materialize(totals.join(baseline, series, "left"))
+
     counts = (
-        weekly_probabilities(scores, model_labels, first_day)
-        .groupBy(*series, F.when(F.col("week") < baseline_weeks, -1).otherwise(F.col("week")).alias("week"), "value")
+        values.withColumn("range", _value_range(F.col("value")))
+        .repartition(tasks, *series, "range")
+        .groupBy(*series, "range", "week", "value")
         .agg(F.count("*").alias("n"))
-        .withColumns({"range": _value_range(F.col("value")), "base_n": F.when(in_baseline, F.col("n")).otherwise(0)})
+        .withColumn("base_n", F.when(in_baseline, F.col("n")).otherwise(0))
     )
+    in_range = Window.partitionBy(*series, "range")
+    ranked = counts.withColumns({
+        "base_upto": F.sum("base_n").over(in_range.orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+        "base_at": F.sum("base_n").over(Window.partitionBy(*series, "range", "value")),
+    }).withColumn("upto", F.sum("n").over(Window.partitionBy(*series, "range", "week").orderBy("value")))
 
-    # Sums per range: a bounded number of rows for each disease and week.
-    found = F.when(F.col("value") >= threshold, F.col("n")).otherwise(0)
-    sums = counts.groupBy(*series, "week", "range").agg(F.sum("n").alias("n"), F.sum("base_n").alias("base_n"), F.sum(found).alias("found"))
-    every_week, one_week = Window.partitionBy(*series), Window.partitionBy(*series, "week")
+    # Gaps times both numbers of scores, so that they are whole numbers.
+    def gap(own: Column, base: Column) -> Column:
+        return own * F.col("base_scores") - base * F.col("scores")
+
+    gap_at = gap(F.col("upto"), F.col("base_upto"))
+    gap_before = gap(F.col("upto") - F.col("n"), F.col("base_upto") - F.col("base_at"))
+    ranges = ranked.join(F.broadcast(totals), [*series, "week"]).groupBy(*series, "range", "week", "scores", "found", "base_scores", "base_found").agg(
+        F.sum("n").alias("n"), F.sum("base_n").alias("base_n"),
+        F.min(F.least(gap_at, gap_before)).alias("lowest"), F.max(F.greatest(gap_at, gap_before)).alias("highest"),
+    )
 
     def below(n: str, rows: Window) -> Column:
         return F.coalesce(F.sum(n).over(rows.orderBy("range").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    sums = sums.select(
-        *series, "week", "range",
-        F.sum("n").over(one_week).alias("scores"),
-        F.sum("found").over(one_week).alias("found"),
-        F.sum("base_n").over(every_week).alias("base_scores"),
-        F.sum(F.when(in_baseline, F.col("found"))).over(every_week).alias("base_found"),
-        below("n", one_week).alias("below"),
-        below("base_n", every_week).alias("base_below"),
-    ).filter(~in_baseline)
-
-    in_range = Window.partitionBy(*series, "range")
-    ranked = counts.withColumns({
-        "base_upto": F.sum("base_n").over(in_range.orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-        "base_at": F.sum("base_n").over(Window.partitionBy(*series, "range", "value")),
-        "upto": F.sum("n").over(Window.partitionBy(*series, "range", "week").orderBy("value")),
-    }).drop("base_n")
-    share, base_share = (F.col("below") + F.col("upto")) / F.col("scores"), F.try_divide(F.col("base_below") + F.col("base_upto"), F.col("base_scores"))
-    gap_at = F.abs(share - base_share)
-    gap_before = F.abs(share - F.col("n") / F.col("scores") - base_share + F.try_divide("base_at", "base_scores"))
+    gap_below = gap(below("n", Window.partitionBy(*series, "week")), below("base_n", Window.partitionBy(*series)))
+    largest = F.greatest(F.abs(F.col("gap_below") + F.col("lowest")), F.abs(F.col("gap_below") + F.col("highest")))
     return (
-        ranked.join(sums, [*series, "week", "range"])
+        ranges.withColumn("gap_below", gap_below)
+        .filter(~in_baseline)
         .groupBy(*series, "week", "scores", "found", "base_scores", "base_found")
-        .agg(F.max(F.greatest(gap_at, gap_before)).alias("distance"))
+        .agg(F.max(largest).alias("gap"))
         .select(
             *series, F.date_add(F.lit(first_day), F.col("week") * 7).alias("week_start"), "scores",
-            (F.col("found") / F.col("scores")).alias("found_share"), F.try_divide("base_found", "base_scores").alias("baseline_share"), "distance",
+            (F.col("found") / F.col("scores")).alias("found_share"), (F.col("base_found") / F.col("base_scores")).alias("baseline_share"),
+            (F.col("gap") / F.col("scores") / F.col("base_scores")).alias("distance"),
         )
     )

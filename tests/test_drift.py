@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
+from cxtriage.operators import drift
 from cxtriage.operators.drift import score_drift
 
 START = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
@@ -50,3 +52,15 @@ def test_distances_equal_a_comparison_at_every_value(spark):
     for key, row in expected.items():
         assert result[key] == pytest.approx(row)
     assert score_drift(table.limit(0), labels, START.date()).count() == 0
+
+
+def test_tasks_grow_with_the_scores(spark, monkeypatch, capsys):
+    monkeypatch.setattr(drift, "ROWS_PER_TASK", 10)
+    labels = spark.createDataFrame([("v1", 0, "Mass")], "model_version string, slot int, label string")
+    for rows in (40, 400):
+        scores = [("v1", START + dt.timedelta(hours=i), [i / rows], None) for i in range(rows)]
+        table = spark.createDataFrame(scores, "model_version string, scored_at timestamp, probs array<double>, error string")
+        score_drift(table, labels, START.date()).explain()
+        plan = capsys.readouterr().out
+        # Both the rows and the values taken from them.
+        assert len(re.findall(rf", {rows // 10 + 1}\), REPARTITION_BY_NUM", plan)) == 2
