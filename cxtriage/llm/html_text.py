@@ -3,15 +3,17 @@
 The different pages of a host are numbered by URL path, so that the pages
 before and after one have the nearest URLs.  A page becomes lines of text, one a
 block; its lines are aligned with those of both neighbours by a longest common
-subsequence, and shared lines are deleted: they are the site's template, not
-the page's text.
-
-Markup that names its purpose is believed first.  Menus, headers, footers,
-sidebars, notices, adverts, forms, scripts, styles and comments are left out
-whole, each up to where HTML ends it, with or without an end tag.  A part that
-holds the page's article or main element is never left out.  Where a page marks
-its article, the lines inside are its text even if another page shares them,
-and the lines outside are not.  Only pages without such a mark need their neighbours.
+subsequence.  Shared lines are the site's template, not the page's text, and are deleted.
+
+Markup then corrects what differencing can't see.  Menus, headers, footers,
+sidebars, notices, adverts, forms, scripts, styles and comments often differ
+from page to page; where their markup names them, they are left out whole, each
+up to where HTML ends it, with or without an end tag.  A part that holds the
+page's article or main element is never left out.  Where a page marks its
+article, the lines outside are not its text.  Articles also quote each other:
+inside an article a shared line goes only with its whole box (a section, div,
+list or article), when the neighbours share all of that box, as they do a
+notice or a teaser.  Boxes that hold half of the text or more are the story itself and stay.
 
 Defined cases: null or empty HTML gives an empty text.  Copies of a page have
 the same text and are never compared with each other.  A page alone on its host
@@ -21,18 +23,23 @@ keeps its lines.  A tag or comment that never ends takes the rest of the page, a
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
+from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
+from math import isqrt
+from struct import Struct
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cxtriage.llm.common import persisted, read_table, ship_package, text_or_empty, text_slices
+from cxtriage.llm.common import read_table, ship_package, text_or_empty, text_slices
 from cxtriage.llm.url_filter import url_host, url_path
+from cxtriage.operators.joins import materialize
 from cxtriage.operators.paging import numbered
 
 # Elements that never hold main text.
@@ -45,6 +52,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main"
     " menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that group lines of an article.
+BOXES = frozenset("article div main ol section ul".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Names of a class, id or role that name parts other than the main text by how they begin: "sidebar", "site-footer" or "comment-list", but not "with-sidebar".
 _WORD = (
@@ -88,8 +97,16 @@ _ENDS_PARAGRAPH = BLOCKS - _ROW_GROUPS - {"html", "body"}
 
 
 class Line(NamedTuple):
-    text: str
+    # The text, or its digest.
+    text: str | bytes
+    length: int
     in_article: bool
+    # Number of the innermost box around the line, or 0.
+    box: int
+
+
+# A line with its digest.
+_PACKED = Struct("<8si?i")
 
 
 class _Element(NamedTuple):
@@ -97,6 +114,7 @@ class _Element(NamedTuple):
     # Number of the left-out part that the element is, or 0; articles open around it.
     part: int
     articles: int
+    box: int
 
 
 def _is_left_out(name: str, attributes: str) -> bool:
@@ -110,7 +128,7 @@ def page_lines(html: str) -> list[Line]:
     words: list[str] = []
     elements: list[_Element] = []
     open_names: Counter[str] = Counter()
-    articles, part, position = 0, 0, 0
+    articles, part, position, boxes = 0, 0, 0, 0
     # The part around each part, and the parts that have ended.
     outer, ended_parts = [0], set()
     # Parts that hold the page's text, and the part around each article.
@@ -118,7 +136,7 @@ def page_lines(html: str) -> list[Line]:
 
     def end_block() -> None:
         if text := " ".join("".join(words).split()):
-            lines.append((Line(text, articles > 0), part))
+            lines.append((Line(text, len(text), articles > 0, elements[-1].box if elements else 0), part))
         words.clear()
 
     def show(inner: int) -> None:
@@ -198,7 +216,8 @@ def page_lines(html: str) -> list[Line]:
             part = own_part = len(outer) - 1
         if len(elements) >= _DEPTH:
             end_element(frozenset([elements[-1].name]), frozenset())
-        elements.append(_Element(name, own_part, articles))
+        boxes += name in BOXES
+        elements.append(_Element(name, own_part, articles, boxes if name in BOXES else elements[-1].box if elements else 0))
         open_names[name] += 1
         articles += name in ("article", "main")
     end_block()
@@ -209,70 +228,94 @@ def page_lines(html: str) -> list[Line]:
     return [line for line, inner in lines if inner in shown]
 
 
-def common_lines(a: list[str], b: list[str]) -> set[int]:
-    """Positions in ``a`` of a longest common subsequence of both."""
-    places = defaultdict(list)
+def common_lines(a: Sequence, b: Sequence) -> set[int]:
+    """Positions in ``a`` of a longest common subsequence of both.
+
+    A row of the usual table of lengths is one number: bit j is 0 where line j
+    of ``b`` makes the subsequence longer.  So lines that repeat thousands of
+    times cost no more than others.  Only some rows are kept; those between are computed again.
+    """
+    places: defaultdict = defaultdict(int)
     for j, line in enumerate(b):
-        places[line].append(j)
-    # Growing runs of matches: ``ends[n]`` is the earliest end in b of n + 1 of them, ``last[n]`` the match there.
-    ends: list[int] = []
-    last: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in reversed(places.get(line, ())):
-            n = bisect_left(ends, j)
-            ends[n : n + 1] = [j]
-            last[n : n + 1] = [(i, last[n - 1] if n else None)]
-    found, match = set(), last[-1] if last else None
-    while match:
-        found.add(match[0])
-        match = match[1]
+        places[line] |= 1 << j
+    every_bit = (1 << len(b)) - 1
+
+    def next_row(row: int, line: object) -> int:
+        matches = row & places.get(line, 0)
+        return (row + matches | row - matches) & every_bit
+
+    step = isqrt(len(a)) + 1
+    kept = [every_bit]
+    for start in range(0, len(a), step):
+        kept.append(reduce(next_row, a[start : start + step], kept[-1]))
+    found, end = set(), len(b)
+    for start in reversed(range(0, len(a), step)):
+        rows = list(accumulate(a[start : start + step], next_row, initial=kept[start // step]))
+        for i in range(len(rows) - 1, 0, -1):
+            # The last line of b that still adds to the length; it is matched here unless the row before has it too.
+            end = (~rows[i] & (1 << end) - 1).bit_length()
+            if end and rows[i - 1] >> end - 1 & 1:
+                found.add(start + i - 1)
+                end -= 1
     return found
 
 
-def main_text(page: list[Line], *nearest: list[Line]) -> str:
-    """The lines of a page that are its own; ``nearest`` are the pages it is compared with."""
-    if any(x.in_article for x in page):
-        return "\n".join(x.text for x in page if x.in_article)
-    shared = {i for other in nearest for i in common_lines([x.text for x in page], [x.text for x in other])}
-    return "\n".join(x.text for i, x in enumerate(page) if i not in shared)
+def own_lines(page: list[Line], shared: Collection[int] = ()) -> list[int]:
+    """Positions of the lines that are the page's text; ``shared`` are the positions of those that a neighbour has too."""
+    own = [i for i in range(len(page)) if i not in shared]
+    article = [i for i, x in enumerate(page) if x.in_article]
+    if not article:
+        return own
+    own_boxes = {page[i].box for i in own if page[i].in_article}
+    kept = [i for i in article if page[i].box in own_boxes]
+    return kept if 2 * sum(page[i].length for i in kept) > sum(page[i].length for i in article) else article
 
 
-def _marked_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(html, ...) -> (..., text): the text of pages that mark their article, null for others."""
+def main_text(page: list[Line], shared: Collection[int] = ()) -> str:
+    return "\n".join(page[i].text for i in own_lines(page, shared))
+
+
+def _packed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(html, host, path, page) -> (host, path, page, lines): a few bytes for every line."""
     for batch in batches:
         for part, htmls in text_slices(batch, 0):
-            pages = map(page_lines, htmls)
-            texts = pa.array([main_text(page) if not page or any(x.in_article for x in page) else None for page in pages], pa.string())
-            yield pa.RecordBatch.from_arrays([*part.columns[1:], texts], names=[*part.schema.names[1:], "text"])
+            lines = [b"".join(_PACKED.pack(blake2b(x.text.encode("utf-8", "replace"), digest_size=8).digest(), *x[1:]) for x in page_lines(html)) for html in htmls]
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(lines, pa.binary())], names=["host", "path", "page", "lines"])
+
+
+def _lost_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, page, lines, nearest) -> (host, page, lost): positions of the lines that the page loses to its neighbours."""
+    for batch in batches:
+        lost = []
+        for lines, nearest in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            page = [Line._make(x) for x in _PACKED.iter_unpack(lines)]
+            others = [[x[0] for x in _PACKED.iter_unpack(near)] for near in nearest]
+            shared = set().union(*(common_lines([x.text for x in page], other) for other in others))
+            lost.append(sorted({*own_lines(page)}.difference(own_lines(page, shared))))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lost, pa.list_(pa.int32()))], names=["host", "page", "lost"])
 
 
 def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(html, host, page, nearest) -> (host, page, text): each page compared with its neighbours."""
+    """(html, lost, id, url) -> (id, url, text)."""
     for batch in batches:
         for part, htmls in text_slices(batch, 0):
-            others = part.column(3).to_pylist()
-            texts = [main_text(page_lines(html), *map(page_lines, near)) for html, near in zip(htmls, others, strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), pa.array(texts, pa.string())], names=["host", "page", "text"])
+            texts = [main_text(page_lines(html), set(lost or ())) for html, lost in zip(htmls, part.column(1).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*part.columns[2:], pa.array(texts, pa.string())], names=[*part.schema.names[2:], "text"])
 
 
-def _differenced(unmarked: DataFrame, addresses: DataFrame, contents: DataFrame) -> DataFrame:
-    """(host, page, text) of the pages ``unmarked`` (host, page).
+def lost_lines(rows: DataFrame) -> DataFrame:
+    """(host, page, lost) of the pages that lose lines to a neighbour, from (html, host, path, page); page is a digest of the HTML.
 
-    ``addresses`` has (host, path, page) of all rows and ``contents`` (page,
-    html); page is a digest of the HTML.  Positions come from a global sort, so
-    hosts of any size spread over all tasks and the result is the same for any
-    number of partitions.
+    Positions come from a global sort, so hosts of any size spread over all
+    tasks and the result is the same for any number of partitions.  Only
+    digests of the lines are sorted and joined, never the pages.
     """
-    wanted = unmarked.distinct()
-    hosts = wanted.select("host").distinct()
-    different = addresses.join(hosts, "host", "left_semi").groupBy("host", "page").agg(F.min("path").alias("path"))
-    places = numbered(different, ["host", "path", "page"], "place", "long").select("host", "page", "place")
-    beside = places.select("host", F.col("page").alias("near"), F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"))
-    pairs = persisted(places.join(wanted, ["host", "page"], "left_semi").join(beside, ["host", "place"], "left").select("host", "page", "near"))
-    needed = pairs.select(F.explode(F.array("page", "near")).alias("page")).distinct()
-    htmls = persisted(contents.join(needed, "page", "left_semi").dropDuplicates(["page"]))
-    near = pairs.join(htmls.toDF("near", "html"), "near", "left").groupBy("host", "page").agg(F.collect_list("html").alias("nearest"))  # two at most
-    return near.join(htmls, "page").select("html", "host", "page", "nearest").mapInArrow(_own_text, "host string, page binary, text string")
+    lines = rows.select("html", "host", "path", "page").mapInArrow(_packed_lines, "host string, path string, page binary, lines binary")
+    different = lines.groupBy("host", "page").agg(F.min("path").alias("path"), F.max("lines").alias("lines"))
+    places = numbered(different, ["host", "path", "page"], "place", "long").select("host", "page", "place", "lines")
+    beside = places.select("host", F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"), F.col("lines").alias("near"))
+    nearest = places.join(beside, ["host", "place"]).groupBy("host", "page", "lines").agg(F.collect_list("near").alias("nearest"))  # two at most
+    return nearest.mapInArrow(_lost_lines, "host string, page binary, lost array<int>").filter("size(lost) > 0")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -283,13 +326,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         html.alias("html"), F.col(id_col).alias("id"), url.alias("url"), F.coalesce(url_host(url), F.lit("")).alias("host"),
         F.coalesce(url_path(url), F.lit("")).alias("path"), F.unhex(F.sha2(html, 256)).alias("page"),
     )
+    # Written as a table, it is broadcast if its size allows, and the pages stay where they are.
+    lost = materialize(lost_lines(rows), max_files=None)
     id_type = pages.schema[id_col].dataType.simpleString()
-    read = persisted(rows.mapInArrow(_marked_text, f"id {id_type}, url string, host string, path string, page binary, text string"))
-    done, unmarked = read.filter("text is not null"), read.filter("text is null")
-    if not unmarked.isEmpty():
-        own = _differenced(unmarked.select("host", "page"), read.select("host", "path", "page"), rows.select("page", "html"))
-        done = done.select("id", "url", "text").unionByName(unmarked.drop("text").join(own, ["host", "page"]).select("id", "url", "text"))
-    return done.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
+    texts = rows.join(lost, ["host", "page"], "left").select("html", "lost", "id", "url").mapInArrow(_own_text, f"id {id_type}, url string, text string")
+    return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

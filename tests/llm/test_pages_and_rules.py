@@ -219,3 +219,37 @@ def test_a_page_loses_what_it_shares_with_either_neighbour(spark):
     pages = [(1, "http://a.net/1", "<p>x</p><p>one"), (2, "http://a.net/2", "<p>x</p><p>two</p><p>y"), (3, "http://a.net/3", "<p>three</p><p>y"), (4, "http://a.net/3", "<p>three</p><p>y")]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found == {1: "one", 2: "two", 3: "three", 4: "three"}
+
+
+def test_boxes_that_neighbours_share_are_no_part_of_an_article(spark):
+    # Made-up pages; no name tells what the boxes are for.
+    bodies = {
+        1: "<p>one</p><p>quoted</p><div class=x7><p>Get our app</p></div><p>end of one",
+        2: "<p>two</p><p>quoted</p><div class=x7><p>Get our app</p></div><p>end of two",
+        3: "<h1>three</h1><div><p>The same report in full</p></div>",
+        4: "<h1>four</h1><div><p>The same report in full</p></div>",
+    }
+    pages = [(i, f"http://a.net/{i}", f"<div>menu</div><article>{body}</article>") for i, body in bodies.items()]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "one\nquoted\nend of one", 2: "two\nquoted\nend of two", 3: "three\nThe same report in full", 4: "four\nThe same report in full"}
+
+
+def _common_length(a, b):
+    lengths = [0] * (len(b) + 1)
+    for x in a:
+        before = lengths[:]
+        for j, y in enumerate(b):
+            lengths[j + 1] = before[j] + 1 if x == y else max(before[j + 1], lengths[j])
+    return lengths[-1]
+
+
+def test_common_lines_equal_brute_force_and_repeats_are_quick():
+    pick = random.Random(3)
+    for _ in range(400):
+        a, b = (pick.choices("abcd", k=pick.randint(0, 20)) for _ in range(2))
+        common = [a[i] for i in sorted(html_text.common_lines(a, b))]
+        rest = iter(b)
+        assert len(common) == _common_length(a, b) and all(x in rest for x in common)
+    start = time.process_time()
+    assert len(html_text.common_lines(["x", *"0" * 20_000], ["0"] * 20_000 + ["y"])) == 20_000
+    assert time.process_time() - start < 8
