@@ -2,18 +2,20 @@
 
 The different pages of a host are numbered by URL path, so that the pages
 before and after one have the nearest URLs.  A page becomes lines of text, one a
-block; its lines are aligned with those of both neighbours by a longest common
-subsequence.  Shared lines are the site's template, not the page's text, and are deleted.
-
-Markup then corrects what differencing can't see.  Menus, headers, footers,
-sidebars, notices, adverts, forms, scripts, styles and comments often differ
-from page to page; where their markup names them, they are left out whole, each
-up to where HTML ends it, with or without an end tag.  A part that holds the
-page's article or main element is never left out.  Where a page marks its
-article, the lines outside are not its text.  Articles also quote each other:
-inside an article a shared line goes only with its whole box (a section, div,
-list or article), when the neighbours share all of that box, as they do a
-notice or a teaser.  Boxes that hold half of the text or more are the story itself and stay.
+block; all of them, menus and footers too, are aligned with those of both
+neighbours by a longest common subsequence.  Shared lines are the site's
+template, not the page's text, and are deleted, even if only the neighbour's markup
+tells what they are.  Headings are shared only with headings of the same level, not with links to the page.
+
+What is left is then checked against the page's own markup, for what differencing
+can't see.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
+styles and comments often differ from page to page; where their markup names
+them, they go whole, each up to where HTML ends it, with or without an end tag.
+A part that holds the page's article or main element is never left out.  Where a
+page marks its article, the lines outside are not its text.  Articles also quote
+each other: inside an article a shared line goes only with its whole box (a
+section, div, list or article), when the neighbours share all of that box, as
+they do a notice or a teaser; else it is put back.  Boxes that hold half of the text or more are the story itself and stay.
 
 Defined cases: null or empty HTML gives an empty text.  Copies of a page have
 the same text and are never compared with each other.  A page alone on its host
@@ -99,14 +101,18 @@ _ENDS_PARAGRAPH = BLOCKS - _ROW_GROUPS - {"html", "body"}
 class Line(NamedTuple):
     # The text, or its digest.
     text: str | bytes
+    # Level of the heading that it stands in, or 0.
+    heading: int
     length: int
+    # Whether the markup names it as part of a menu, notice or the like.
+    left_out: bool
     in_article: bool
     # Number of the innermost box around the line, or 0.
     box: int
 
 
-# A line with its digest.
-_PACKED = Struct("<8si?i")
+# A line with its digest.  Text and heading tell whether two lines are the same.
+_PACKED = Struct("<8sbi??i")
 
 
 class _Element(NamedTuple):
@@ -115,6 +121,11 @@ class _Element(NamedTuple):
     part: int
     articles: int
     box: int
+    heading: int
+
+
+# What stands around the outermost elements.
+_PAGE = _Element("", 0, 0, 0, 0)
 
 
 def _is_left_out(name: str, attributes: str) -> bool:
@@ -122,7 +133,7 @@ def _is_left_out(name: str, attributes: str) -> bool:
 
 
 def page_lines(html: str) -> list[Line]:
-    """The page's blocks in order, without what its markup leaves out."""
+    """The page's blocks in order, with what its markup says about them."""
     # Every line with the innermost left-out part around it (0: none): whether the part holds the article is known only at the end.
     lines: list[tuple[Line, int]] = []
     words: list[str] = []
@@ -136,7 +147,8 @@ def page_lines(html: str) -> list[Line]:
 
     def end_block() -> None:
         if text := " ".join("".join(words).split()):
-            lines.append((Line(text, len(text), articles > 0, elements[-1].box if elements else 0), part))
+            around = elements[-1] if elements else _PAGE
+            lines.append((Line(text, around.heading, len(text), False, articles > 0, around.box), part))
         words.clear()
 
     def show(inner: int) -> None:
@@ -217,7 +229,9 @@ def page_lines(html: str) -> list[Line]:
         if len(elements) >= _DEPTH:
             end_element(frozenset([elements[-1].name]), frozenset())
         boxes += name in BOXES
-        elements.append(_Element(name, own_part, articles, boxes if name in BOXES else elements[-1].box if elements else 0))
+        around = elements[-1] if elements else _PAGE
+        heading = int(name[1]) if name in _HEADINGS else 0 if name in BLOCKS else around.heading
+        elements.append(_Element(name, own_part, articles, boxes if name in BOXES else around.box, heading))
         open_names[name] += 1
         articles += name in ("article", "main")
     end_block()
@@ -225,7 +239,7 @@ def page_lines(html: str) -> list[Line]:
     if shown.isdisjoint(article_parts):
         for inner in article_parts:
             show(inner)
-    return [line for line, inner in lines if inner in shown]
+    return [line if inner in shown else line._replace(left_out=True) for line, inner in lines]
 
 
 def common_lines(a: Sequence, b: Sequence) -> set[int]:
@@ -262,8 +276,9 @@ def common_lines(a: Sequence, b: Sequence) -> set[int]:
 
 def own_lines(page: list[Line], shared: Collection[int] = ()) -> list[int]:
     """Positions of the lines that are the page's text; ``shared`` are the positions of those that a neighbour has too."""
-    own = [i for i in range(len(page)) if i not in shared]
-    article = [i for i, x in enumerate(page) if x.in_article]
+    different = [i for i in range(len(page)) if i not in shared]
+    own = [i for i in different if not page[i].left_out]
+    article = [i for i, x in enumerate(page) if x.in_article and not x.left_out]
     if not article:
         return own
     own_boxes = {page[i].box for i in own if page[i].in_article}
@@ -289,8 +304,8 @@ def _lost_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lost = []
         for lines, nearest in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
             page = [Line._make(x) for x in _PACKED.iter_unpack(lines)]
-            others = [[x[0] for x in _PACKED.iter_unpack(near)] for near in nearest]
-            shared = set().union(*(common_lines([x.text for x in page], other) for other in others))
+            others = [[x[:2] for x in _PACKED.iter_unpack(near)] for near in nearest]
+            shared = set().union(*(common_lines([x[:2] for x in page], other) for other in others))
             lost.append(sorted({*own_lines(page)}.difference(own_lines(page, shared))))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lost, pa.list_(pa.int32()))], names=["host", "page", "lost"])
 

@@ -221,6 +221,27 @@ def test_a_page_loses_what_it_shares_with_either_neighbour(spark):
     assert found == {1: "one", 2: "two", 3: "three", 4: "three"}
 
 
+def test_lines_that_a_neighbour_marks_as_its_menu_or_notice_go(spark):
+    # Made-up pages of one site; every second one tells what its parts are for.
+    named = "<nav><a>Home</a></nav><p>{0}</p><aside>Get our app</aside><footer>All rights</footer>"
+    plain = "<p>Home</p><p>{0}</p><div>Get our app</div><p>All rights</p>"
+    article = "<article><p>{0}</p><div>Get our app</div></article>"
+    bodies = [named, plain, named, article, named]
+    pages = [(i, f"http://a.net/{i}", body.format(f"The whole story {i}")) for i, body in enumerate(bodies)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"The whole story {i}" for i in range(5)}
+
+
+def test_titles_that_neighbours_link_to_stay(spark):
+    # Made-up pages with links to those before and after them, above and below the story.
+    links = "<nav><p><a>Title {1}</a></p><p><a>Title {2}</a></p></nav>"
+    plain = links + "<h1>Title {0}</h1><p>The whole story {0}</p>" + links
+    marked = links + "<article><div><h1>Title {0}</h1></div><p>The whole story {0}</p></article>" + links
+    pages = [(i, f"http://{'ab'[i // 5]}.net/{i}", (plain, marked)[i // 5].format(i, i - 1, i + 1)) for i in range(10)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\nThe whole story {i}" for i in range(10)}
+
+
 def test_boxes_that_neighbours_share_are_no_part_of_an_article(spark):
     # Made-up pages; no name tells what the boxes are for.
     bodies = {
